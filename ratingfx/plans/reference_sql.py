@@ -449,6 +449,27 @@ SELECT m.model, b.lam, b.rmse FROM (SELECT DISTINCT model FROM s) m LEFT JOIN (
   SELECT model, arg_min(lam, (rmse, lam)) AS lam, min(rmse) AS rmse
   FROM s WHERE rmse IS NOT NULL GROUP BY model) b USING (model)"""
 
+STREAMING_ITEM_PROFILE_SQL = f"""
+SELECT item_id, CAST(count(rating) AS BIGINT) AS cnt, {_r('avg(rating)')} AS avg,
+  {_r('min(rating)')} AS min, {_r('max(rating)')} AS max
+FROM ratings WHERE rating IS NOT NULL GROUP BY item_id"""
+
+STREAMING_USER_PROFILE_SQL = f"""
+SELECT user_id, CAST(count(rating) AS BIGINT) AS cnt, {_r('avg(rating)')} AS avg,
+  {_r('min(rating)')} AS min, {_r('max(rating)')} AS max
+FROM ratings WHERE rating IS NOT NULL GROUP BY user_id"""
+
+STREAMING_EFFECT_REFRESH_SQL = f"""
+WITH r AS (SELECT * FROM ratings WHERE rating IS NOT NULL),
+m AS (SELECT avg(rating) AS mu FROM r),
+bi AS (SELECT item_id, count(*) AS n, sum(rating - m.mu) / (count(*) + {LAMBDA}) AS b
+       FROM r CROSS JOIN m GROUP BY item_id),
+bu AS (SELECT user_id, count(*) AS n, sum(rating - m.mu - bi.b) / (count(*) + {LAMBDA}) AS b
+       FROM r CROSS JOIN m JOIN bi USING (item_id) GROUP BY user_id)
+SELECT 'item' AS dimension, CAST(item_id AS BIGINT) AS key, CAST(n AS BIGINT) AS n,
+  {_r('b')} AS effect FROM bi
+UNION ALL SELECT 'user', CAST(user_id AS BIGINT), CAST(n AS BIGINT), {_r('b')} FROM bu"""
+
 # Query name -> SQL, for every job whose result SQL can state exactly.
 QUERIES: dict[str, str] = {
     "ingest_rating_files": INGEST_RATING_FILES_SQL,
@@ -512,4 +533,8 @@ QUERIES: dict[str, str] = {
     "lambda_sweep": LAMBDA_SWEEP_SQL,
     "lambda_sweep_as_written": LAMBDA_SWEEP_AS_WRITTEN_SQL,
     "best_lambda": BEST_LAMBDA_SQL,
+    "streaming_ingest_rating_lines": INGEST_RATING_FILES_SQL,
+    "streaming_item_profile": STREAMING_ITEM_PROFILE_SQL,
+    "streaming_user_profile": STREAMING_USER_PROFILE_SQL,
+    "streaming_effect_refresh": STREAMING_EFFECT_REFRESH_SQL,
 }
