@@ -8,8 +8,8 @@ out exactly ceil(n * p) rows: the first in ascending order of
 interchangeable, so the result is a multiset that does not depend on
 partitioning or row order.
 
-Plan, in four passes over the input and without sorting a stratum in one
-task:
+Plan, in four passes over the input (the last three over the hashed rows,
+persisted once) and without sorting a stratum in one task:
 
 1. One aggregate gives the quantile breaks and the row count.
 2. Rows are counted per (stratum, hash bucket), the bucket being the top
@@ -32,12 +32,13 @@ import math
 from dataclasses import dataclass
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratingfx.functions.columns import split_hash
 from ratingfx.operators.joins import keyed_join
-from ratingfx.session import cut_lineage, has_at_most
+from ratingfx.session import cut_lineage, has_at_most, spread
 
 QUANTILES = [0.0, 0.25, 0.5, 0.75, 1.0]
 # Expected rows per hash bucket; the boundary ranking works on about this many.
@@ -102,7 +103,7 @@ def stratified_holdout(df: DataFrame, p: float = 0.1, seed: int = 1, rating: str
     if not 0.0 <= p <= 1.0:
         raise ValueError("p must lie in [0, 1]")
     columns = list(df.columns)
-    clean = df.filter(F.col(rating).isNotNull() & ~F.isnan(F.col(rating)))
+    clean = spread(df.filter(F.col(rating).isNotNull() & ~F.isnan(F.col(rating))))
     if breaks is None:
         breaks, n = rating_breaks(clean, rating)
     else:
@@ -114,9 +115,13 @@ def stratified_holdout(df: DataFrame, p: float = 0.1, seed: int = 1, rating: str
     bits = _bucket_bits(n)
     h = split_hash(seed, user=user, item=item, ts=ts, rating=rating)
     prefix = F.conv(F.substring(F.col("_h"), 1, PREFIX_HEX), 16, 10).cast("bigint")
+    # Hash every row once; the next three passes reuse the persisted rows
+    # (they spill to disk when memory is short and are recomputed from the
+    # lineage if an executor is lost).
     keyed = (clean.withColumn("_stratum", stratum_column(breaks, rating))
              .withColumn("_h", h)
-             .withColumn("_bucket", F.shiftright(prefix, 4 * PREFIX_HEX - bits)))
+             .withColumn("_bucket", F.shiftright(prefix, 4 * PREFIX_HEX - bits))
+             .persist(StorageLevel.MEMORY_AND_DISK))
 
     quotas = _boundary_quotas(keyed, p)
     boundary = {q.stratum: q.bucket for q in quotas}

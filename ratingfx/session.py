@@ -92,3 +92,13 @@ def has_at_most(df: DataFrame, max_rows: int) -> bool:
     Reads at most ``max_rows + 1`` rows, so the check stays cheap even on a
     huge input; it is the size guard in front of every broadcast."""
     return df.limit(max_rows + 1).count() <= max_rows
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread an input that arrives in fewer partitions than the cluster has
+    cores (one small file, one row group) before CPU-heavy stages. Inputs
+    that are already split finely are returned as they are, with no shuffle."""
+    want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= want:
+        return df
+    return df.repartition(want)

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratingfx.session import spread
+
 RATINGS_COLUMNS = {"user_id": "bigint", "item_id": "bigint", "rating": "double", "ts": "bigint"}
 MOVIES_COLUMNS = {"item_id": "bigint", "title": "string", "genres": "string"}
 LINES_COLUMNS = {"file_name": "string", "line_no": "bigint", "value": "string"}
@@ -39,7 +41,7 @@ def read_movies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_rating_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw rating file lines: file_name, line_no, value."""
-    return _read(spark, data_dir, "rating_lines", LINES_COLUMNS)
+    return spread(_read(spark, data_dir, "rating_lines", LINES_COLUMNS))
 
 
 def read_movie_lines(spark: SparkSession, data_dir: str) -> DataFrame:
