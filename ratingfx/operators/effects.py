@@ -103,9 +103,10 @@ class EffectFitter:
         joined = keyed_join(parent.rows, table_df.drop("n"), [column], how="left",
                             broadcast=small)
         residuals = [f"_r{g}" for g in range(self.grid_size)]
-        rows = joined.withColumns({
-            f"_r{g}": F.col(parent.residuals[g]) - F.col(f"e{g}")
-            for g in range(self.grid_size)}).drop(*[f"e{g}" for g in range(self.grid_size)])
+        kept = [c for c in parent.rows.columns if c not in parent.residuals]
+        rows = joined.select(*kept, *[
+            (F.col(parent.residuals[g]) - F.col(f"e{g}")).alias(f"_r{g}")
+            for g in range(self.grid_size)])
         persisted = []
         if not small:
             # A shuffle join with a table that grows with the data: keep the
@@ -149,7 +150,7 @@ def predict_grid(rows: DataFrame, mu: float, models: dict[str, list[EffectTable]
                 table.column, *[F.col(f"e{g}").alias(f"{tag}_{g}") for g in range(grid_size)])
             out = keyed_join(out, lookup, [table.column], how="left", broadcast=table.small)
             joined[id(table)] = (table, tag)
-    preds = {}
+    preds = []
     for name, tables in models.items():
         w = (weights or {}).get(name) or [1.0] * len(tables)
         for g in range(grid_size):
@@ -157,9 +158,8 @@ def predict_grid(rows: DataFrame, mu: float, models: dict[str, list[EffectTable]
             for table, weight in zip(tables, w):
                 term = F.col(f"{joined[id(table)][1]}_{g}")
                 expr = expr + (term if weight == 1.0 else term * F.lit(float(weight)))
-            preds[f"p_{name}_{g}"] = expr
-    out = out.withColumns(preds)
-    return out.drop(*[f"{tag}_{g}" for _, tag in joined.values() for g in range(grid_size)])
+            preds.append(expr.alias(f"p_{name}_{g}"))
+    return out.select(*rows.columns, *preds)
 
 
 def score_columns(rows: DataFrame, prediction_columns: list[str], rating: str = "rating") -> dict:

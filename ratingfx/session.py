@@ -77,12 +77,14 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Checkpoint to the shared folder when one is set, else persist.
+    """Write ``df`` once to a new folder under the shared folder and read it
+    back; without a shared folder, persist it instead.
 
-    A persisted frame still survives executor loss by recomputing lost
-    blocks from its lineage; a checkpoint also shortens that lineage."""
+    A written table survives the loss of any executor and its plan starts
+    from the files. (A reliable ``checkpoint()`` would compute the frame
+    twice: once for the action and once more to write it.)"""
     if shared_dir(df.sparkSession):
-        return df.checkpoint(eager=True)
+        return write_table(df, new_run_dir(df.sparkSession, "stage"))
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
