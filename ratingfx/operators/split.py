@@ -38,7 +38,7 @@ from pyspark.sql import functions as F
 
 from ratingfx.functions.columns import split_hash
 from ratingfx.operators.joins import keyed_join
-from ratingfx.session import cut_lineage, has_at_most, spread
+from ratingfx.session import cut_lineage, has_at_most, shared_dir, spread
 
 QUANTILES = [0.0, 0.25, 0.5, 0.75, 1.0]
 # Expected rows per hash bucket; the boundary ranking works on about this many.
@@ -98,7 +98,8 @@ def stratified_holdout(df: DataFrame, p: float = 0.1, seed: int = 1, rating: str
     """Flag an exact, stratified, seeded hold-out.
 
     Returns the non-null, non-NaN rating rows of ``df`` with every input
-    column plus ``stratum`` (INT) and ``held_out`` (BOOLEAN)."""
+    column plus ``stratum`` (INT) and ``held_out`` (BOOLEAN), written once
+    under the shared folder (so later passes over the flags are cheap)."""
     p = float(p)
     if not 0.0 <= p <= 1.0:
         raise ValueError("p must lie in [0, 1]")
@@ -156,6 +157,11 @@ def stratified_holdout(df: DataFrame, p: float = 0.1, seed: int = 1, rating: str
             *values, F.lit(int(row["_stratum"])).alias("stratum"),
             (F.col("id") < take).alias("held_out"))
         out = out.unionByName(regenerated)
+    # Write the flags once, then release the hashed rows.
+    out = cut_lineage(out)
+    if not shared_dir(spark):
+        out.count()
+    keyed.unpersist()
     return out
 
 

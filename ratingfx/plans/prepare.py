@@ -18,7 +18,6 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,7 +47,7 @@ def holdout_sets(ratings: DataFrame, movies: DataFrame, p: float = 0.1, seed: in
     Extra columns: stratum, held_out, unseen_item, unseen_user (the last two
     are NULL for rows that were not held out)."""
     rated = ratings.select(*RATING_COLUMNS).filter(F.col("rating").isNotNull())
-    flags = stratified_holdout(rated, p=p, seed=seed).persist(StorageLevel.MEMORY_AND_DISK)
+    flags = stratified_holdout(rated, p=p, seed=seed)
     kept = flags.filter(~F.col("held_out"))
     held = flags.filter(F.col("held_out"))
     held = presence_flag(held, kept, "item_id", "_item_seen")
@@ -80,8 +79,7 @@ def enrich(rows: DataFrame, dictionary: DataFrame) -> DataFrame:
 
 def train_test(dev: DataFrame, p: float = 0.2, seed: int = 2) -> DataFrame:
     """Train and test rows (column ``part``) from enriched dev."""
-    flags = stratified_holdout(dev.select(*ENRICHED_COLUMNS), p=p, seed=seed) \
-        .persist(StorageLevel.MEMORY_AND_DISK)
+    flags = stratified_holdout(dev.select(*ENRICHED_COLUMNS), p=p, seed=seed)
     train = flags.filter(~F.col("held_out"))
     held = flags.filter(F.col("held_out"))
     held = presence_flag(held, train, "item_id", "_item_seen")
