@@ -49,3 +49,36 @@ def presence_flag(rows: DataFrame, values: DataFrame, key: str, flag: str) -> Da
     seen = values.select(key).distinct().withColumn(flag, F.lit(True))
     out = rows.join(seen, key, "left")
     return out.withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
+
+
+def natural_left_join(rows: DataFrame, other: DataFrame, null_safe: bool = True) -> DataFrame:
+    """Left join on every column name the two frames share."""
+    shared = [c for c in rows.columns if c in other.columns]
+    if not shared:
+        raise ValueError("the frames share no column")
+    return lookup_join(rows, other, shared, how="left", null_safe=null_safe)
+
+
+def warm_rows(rows: DataFrame, fitted: DataFrame, item: str = "item_id",
+              user: str = "user_id") -> DataFrame:
+    """Rows whose item and whose user each occur in ``fitted`` (two separate
+    tests, not the pair): the rows a model fitted on ``fitted`` can score."""
+    flagged = presence_flag(presence_flag(rows, fitted, item, "_item_seen"), fitted, user,
+                            "_user_seen")
+    return flagged.filter(F.col("_item_seen") & F.col("_user_seen")) \
+        .drop("_item_seen", "_user_seen")
+
+
+def cold_rows(rows: DataFrame, fitted: DataFrame, item: str = "item_id",
+              user: str = "user_id") -> DataFrame:
+    """The complement of ``warm_rows``, flagged ``unseen_item``/``unseen_user``."""
+    flagged = presence_flag(presence_flag(rows, fitted, item, "_item_seen"), fitted, user,
+                            "_user_seen")
+    cold = flagged.filter(~(F.col("_item_seen") & F.col("_user_seen")))
+    return cold.withColumn("unseen_item", ~F.col("_item_seen")) \
+        .withColumn("unseen_user", ~F.col("_user_seen")).drop("_item_seen", "_user_seen")
+
+
+def append_rows(rows: DataFrame, more: DataFrame) -> DataFrame:
+    """All rows of both frames, duplicates kept, columns matched by name."""
+    return rows.unionByName(more)

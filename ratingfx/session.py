@@ -9,6 +9,7 @@ on a real cluster), so they survive the loss of any executor.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark import StorageLevel
@@ -40,14 +41,22 @@ def local_session(app: str = "ratingfx", cores: str = "*", shuffle_partitions: i
 
 
 def shared_dir(spark: SparkSession) -> str | None:
-    """The cluster's shared checkpoint folder, or None when none is set."""
-    found = spark.sparkContext.getCheckpointDir()
+    """The cluster's shared checkpoint folder.
+
+    Taken from ``spark.checkpoint.dir`` (or an earlier ``setCheckpointDir``).
+    In local mode, where this machine is the whole cluster, an unset folder
+    is replaced by a fresh temporary one; on a cluster it stays None."""
+    sc = spark.sparkContext
+    found = sc.getCheckpointDir()
     if found:
         return found
     conf = spark.conf.get("spark.checkpoint.dir", None)
     if conf:
-        spark.sparkContext.setCheckpointDir(conf)
-        return spark.sparkContext.getCheckpointDir()
+        sc.setCheckpointDir(conf)
+        return sc.getCheckpointDir()
+    if sc.master.startswith("local"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="ratingfx-"))
+        return sc.getCheckpointDir()
     return None
 
 

@@ -92,3 +92,19 @@ def test_dense_ids(spark):
     assert got[None] == 1
     order = sorted((hashlib.md5(g.encode()).hexdigest(), g) for g in got if g is not None)
     assert [got[g] for _, g in order] == [2, 3, 4, 5]
+
+
+def test_warm_and_cold_rows_partition_the_rows(spark):
+    from ratingfx.operators.joins import append_rows, cold_rows, natural_left_join, warm_rows
+    fitted = spark.createDataFrame([(1, 10, 3.0, 1), (2, 20, 4.0, 2)], SCHEMA)
+    rows = spark.createDataFrame([(1, 20, 5.0, 3), (1, 30, 1.0, 4), (3, 10, 2.0, 5),
+                                  (1, 20, 5.0, 3)], SCHEMA)
+    warm = warm_rows(rows, fitted)
+    cold = cold_rows(rows, fitted)
+    assert sorted(tuple(r) for r in warm.collect()) == [(1, 20, 5.0, 3), (1, 20, 5.0, 3)]
+    flags = {(r.user_id, r.item_id): (r.unseen_item, r.unseen_user) for r in cold.collect()}
+    assert flags == {(1, 30): (True, False), (3, 10): (False, True)}
+    assert append_rows(warm, cold.drop("unseen_item", "unseen_user")).count() == rows.count()
+    names = spark.createDataFrame([(10, "a"), (20, None)], "item_id bigint, name string")
+    joined = natural_left_join(rows, names)
+    assert joined.count() == 4 and joined.filter("name = 'a'").count() == 1
