@@ -179,14 +179,17 @@ SWEEP_MODELS = {
 }
 
 
-def _sweep_sql(fixed: dict[str, str]) -> str:
+def _sweep_sql(fixed: dict[str, str], models: dict[str, list[str]] | None = None,
+               fit: str = "train", rows: str = "test", mu: str = "mu") -> str:
     grid = ", ".join(str(g) for g in GRID)
     ctes = [PREPARED_CTES, f"grid AS (SELECT CAST(unnest([{grid}]) AS DOUBLE) AS lam)"]
+    if mu != "mu":
+        ctes.append(f"{mu} AS (SELECT avg(rating) AS mu FROM {fit})")
     selects = []
-    for i, (name, dims) in enumerate(SWEEP_MODELS.items()):
+    for i, (name, dims) in enumerate((models or SWEEP_MODELS).items()):
         tag = f"s{i}"
-        ctes.append(_effects(dims, tag=tag, grid=True, lams=fixed))
-        scored = _predicted(dims, tag=tag, grid=True)
+        ctes.append(_effects(dims, fit=fit, tag=tag, grid=True, lams=fixed, mu=mu))
+        scored = _predicted(dims, rows=rows, tag=tag, grid=True, mu=mu)
         selects.append(f"""SELECT lam, '{name}' AS model,
   CAST(count(*) FILTER (WHERE pred IS NULL) AS BIGINT) AS n_missing,
   CASE WHEN count(*) FILTER (WHERE pred IS NULL) = 0
@@ -449,6 +452,30 @@ SELECT m.model, b.lam, b.rmse FROM (SELECT DISTINCT model FROM s) m LEFT JOIN (
   SELECT model, arg_min(lam, (rmse, lam)) AS lam, min(rmse) AS rmse
   FROM s WHERE rmse IS NOT NULL GROUP BY model) b USING (model)"""
 
+LAMBDA_SWEEP_VALIDATION_SQL = _sweep_sql({}, fit="dev", rows="validation", mu="dev_mu")
+
+# The λ that item, user and genre effects score best with on test, refitted
+# on dev and scored on validation. The sweep is nested; its grid is the
+# inner one, and the outer ``grid`` holds the one chosen penalty.
+_FINAL_DIMS = ["item", "user", "genre"]
+FINAL_MODEL_BEST_LAMBDA_SQL = PREPARED_CTES + f""",
+sweep AS ({_sweep_sql({}, models={"item_user_genre": _FINAL_DIMS})}),
+grid AS (SELECT arg_min(lam, (rmse, lam)) AS lam FROM sweep WHERE rmse IS NOT NULL),
+dev_mu AS (SELECT avg(rating) AS mu FROM dev),
+""" + _effects(_FINAL_DIMS, fit="dev", tag="fb", grid=True, mu="dev_mu") + f"""
+SELECT lam, CAST(count(*) AS BIGINT) AS n,
+  CAST(count(*) FILTER (WHERE pred IS NULL) AS BIGINT) AS n_missing,
+  CASE WHEN count(*) FILTER (WHERE pred IS NULL) = 0 AND count(*) > 0
+       THEN {_r('sqrt(avg((pred - rating) * (pred - rating)))')} END AS rmse
+FROM ({_predicted(_FINAL_DIMS, rows="validation", tag="fb", grid=True, mu="dev_mu")})
+GROUP BY lam"""
+
+STREAMING_GENRE_PROFILE_SQL = f"""
+SELECT m.genres, CAST(count(r.rating) AS BIGINT) AS cnt, {_r('avg(r.rating)')} AS avg,
+  {_r('min(r.rating)')} AS min, {_r('max(r.rating)')} AS max
+FROM ratings r LEFT JOIN movies m ON r.item_id = m.item_id
+WHERE r.rating IS NOT NULL GROUP BY m.genres"""
+
 STREAMING_ITEM_PROFILE_SQL = f"""
 SELECT item_id, CAST(count(rating) AS BIGINT) AS cnt, {_r('avg(rating)')} AS avg,
   {_r('min(rating)')} AS min, {_r('max(rating)')} AS max
@@ -533,8 +560,11 @@ QUERIES: dict[str, str] = {
     "lambda_sweep": LAMBDA_SWEEP_SQL,
     "lambda_sweep_as_written": LAMBDA_SWEEP_AS_WRITTEN_SQL,
     "best_lambda": BEST_LAMBDA_SQL,
+    "lambda_sweep_validation": LAMBDA_SWEEP_VALIDATION_SQL,
+    "final_model_best_lambda": FINAL_MODEL_BEST_LAMBDA_SQL,
     "streaming_ingest_rating_lines": INGEST_RATING_FILES_SQL,
     "streaming_item_profile": STREAMING_ITEM_PROFILE_SQL,
     "streaming_user_profile": STREAMING_USER_PROFILE_SQL,
     "streaming_effect_refresh": STREAMING_EFFECT_REFRESH_SQL,
+    "streaming_genre_profile": STREAMING_GENRE_PROFILE_SQL,
 }

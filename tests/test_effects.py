@@ -11,7 +11,7 @@ from ratingfx.operators.backfit import backfit_item_user
 from ratingfx.operators.effects import global_mean, rmse_summary
 from ratingfx.operators.model import AdditiveEffects, AdditiveEffectsModel
 from ratingfx.plans.prepare import enrich, genre_dictionary
-from ratingfx.plans.tuning import sweep
+from ratingfx.plans.tuning import joint_versus_stacked, sweep
 from ratingfx.sources.lines import parse_catalogue_lines
 
 CATALOGUE = ["1::Alpha (1995)::Comedy|Drama", "2::Beta, The (Le Bêta) (1999)::Action",
@@ -131,16 +131,13 @@ def test_first_stage_shrinks_with_penalty(sets):
     assert all(abs(shrunk[k]) < abs(plain[k]) for k in plain if plain[k] != 0)
 
 
-def test_backfit_solves_the_penalised_least_squares(sets):
-    train, _ = sets
-    _, mu = global_mean(train)
-    got = {(r.dimension, r.key): r.effect
-           for r in backfit_item_user(train, mu, 5.0).collect()}
+def _dense_joint_effects(mu, lam):
+    """Item and user effects of the penalised least squares, by a dense solve."""
     items = sorted({r[1] for r in TRAIN})
     users = sorted({r[0] for r in TRAIN})
     index = {("item", k): i for i, k in enumerate(items)}
     index |= {("user", k): len(items) + i for i, k in enumerate(users)}
-    a = np.eye(len(index)) * 5.0
+    a = np.eye(len(index)) * lam
     b = np.zeros(len(index))
     for u, i, r, _ in TRAIN:
         x, y = index[("item", i)], index[("user", u)]
@@ -151,5 +148,28 @@ def test_backfit_solves_the_penalised_least_squares(sets):
         b[x] += r - mu
         b[y] += r - mu
     exact = np.linalg.solve(a, b)
-    for k, i in index.items():
-        assert got[k] == pytest.approx(exact[i], abs=1e-9)
+    return {k: exact[i] for k, i in index.items()}
+
+
+def test_backfit_solves_the_penalised_least_squares(sets):
+    train, _ = sets
+    _, mu = global_mean(train)
+    got = {(r.dimension, r.key): r.effect
+           for r in backfit_item_user(train, mu, 5.0).collect()}
+    exact = _dense_joint_effects(mu, 5.0)
+    for k, value in exact.items():
+        assert got[k] == pytest.approx(value, abs=1e-9)
+
+
+def test_joint_and_stacked_scores(sets):
+    train, test = sets
+    _, mu = global_mean(train)
+    exact = _dense_joint_effects(mu, 5.0)
+    joint = [mu + exact[("item", i)] + exact[("user", u)] for u, i, _, _ in TEST]
+    want_joint = float(np.sqrt(np.mean([(p - r[2]) ** 2 for p, r in zip(joint, TEST)])))
+    got = {r.model: r for r in joint_versus_stacked(train, test, 5.0).collect()}
+    assert set(got) == {"joint", "stacked"}
+    assert got["joint"].n == len(TEST) and got["joint"].n_missing == 0
+    assert got["joint"].rmse == pytest.approx(want_joint, abs=1e-9)
+    assert got["stacked"].rmse == pytest.approx(rmse(train, test, ["item", "user"], 5.0),
+                                                abs=1e-12)

@@ -71,10 +71,13 @@ JOBS = {
     "lambda_sweep": tuning.lambda_sweep,
     "lambda_sweep_as_written": tuning.lambda_sweep_as_written,
     "best_lambda": tuning.best_lambda,
+    "lambda_sweep_validation": tuning.lambda_sweep_validation,
+    "final_model_best_lambda": tuning.final_model_best_lambda,
     "streaming_ingest_rating_lines": streams.streamed_rating_lines,
     "streaming_item_profile": streams.streamed_item_profile,
     "streaming_user_profile": streams.streamed_user_profile,
     "streaming_effect_refresh": streams.streamed_effects,
+    "streaming_genre_profile": streams.streamed_genre_profile,
 }
 
 
