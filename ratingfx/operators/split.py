@@ -115,37 +115,37 @@ def stratified_holdout(df: DataFrame, p: float = 0.1, seed: int = 1, rating: str
 
     bits = _bucket_bits(n)
     h = split_hash(seed, user=user, item=item, ts=ts, rating=rating)
-    prefix = F.conv(F.substring(F.col("_h"), 1, PREFIX_HEX), 16, 10).cast("bigint")
-    # Hash every row once; the next three passes reuse the persisted rows
-    # (they spill to disk when memory is short and are recomputed from the
-    # lineage if an executor is lost).
+    prefix = F.conv(F.substring(h, 1, PREFIX_HEX), 16, 10).cast("bigint")
+    # Hash every row once to find its bucket; the next passes reuse the
+    # persisted rows (they spill to disk when memory is short and are
+    # recomputed from the lineage if an executor is lost). The full hash is
+    # not kept: only boundary rows need it, and they compute it again.
     keyed = (clean.withColumn("_stratum", stratum_column(breaks, rating))
-             .withColumn("_h", h)
              .withColumn("_bucket", F.shiftright(prefix, 4 * PREFIX_HEX - bits))
              .persist(StorageLevel.MEMORY_AND_DISK))
 
     quotas = _boundary_quotas(keyed, p)
     boundary = {q.stratum: q.bucket for q in quotas}
-
-    groups = None
-    split_groups: list = []
-    if quotas:
-        groups, split_groups = _boundary_groups(keyed, quotas, columns)
-
+    # Rows outside the boundary buckets are decided by their bucket alone.
     before = F.col("_bucket") < _by_stratum(boundary, -1)
-    after = F.col("_bucket") > _by_stratum(boundary, -1)
-    if groups is not None:
-        decided = keyed_join(keyed, groups.select("_stratum", "_h", *columns, "_take", "_copies"),
-                             ["_stratum", "_h", *columns], how="left",
-                             broadcast=has_at_most(groups, GROUP_BROADCAST_ROWS))
-        held = (F.when(before, True).when(after, False)
-                .when(F.col("_take") == F.col("_copies"), True)
-                .when(F.col("_take") == 0, False))
+    if quotas:
+        in_boundary = _in_boundary(quotas)
+        groups, split_groups = _boundary_groups(keyed, quotas, columns, h)
+        rest = keyed.filter(~in_boundary).withColumn("held_out", before)
+        edge = keyed_join(keyed.filter(in_boundary).withColumn("_h", h),
+                          groups.select("_stratum", "_h", *columns, "_take", "_copies"),
+                          ["_stratum", "_h", *columns], how="left",
+                          broadcast=has_at_most(groups, GROUP_BROADCAST_ROWS))
+        # Groups split between the two sides get NULL and are regenerated below.
+        edge = edge.withColumn("held_out", F.when(F.col("_take") == F.col("_copies"), True)
+                               .when(F.col("_take") == 0, False))
+        flagged = rest.select(*columns, "_stratum", "held_out").unionByName(
+            edge.filter(F.col("held_out").isNotNull())
+            .select(*columns, "_stratum", "held_out"))
     else:
-        decided = keyed.withColumn("_take", F.lit(None)).withColumn("_copies", F.lit(None))
-        held = F.when(before, True).otherwise(F.lit(False))
-    flagged = decided.withColumn("held_out", held).withColumn("stratum", F.col("_stratum"))
-    out = flagged.filter(F.col("held_out").isNotNull()).select(*columns, "stratum", "held_out")
+        split_groups = []
+        flagged = keyed.withColumn("held_out", before)
+    out = flagged.select(*columns, F.col("_stratum").alias("stratum"), "held_out")
 
     spark = df.sparkSession
     schema = out.schema
@@ -181,12 +181,15 @@ def _boundary_quotas(keyed: DataFrame, p: float) -> list[Quota]:
     return [Quota(int(r["_stratum"]), int(r["_bucket"]), int(r["_needed"])) for r in rows]
 
 
-def _boundary_groups(keyed: DataFrame, quotas: list[Quota], columns: list[str]):
-    """Decisions for the groups of identical rows in the boundary buckets."""
-    in_boundary = reduce(lambda a, b: a | b, [
+def _in_boundary(quotas: list[Quota]) -> Column:
+    return reduce(lambda a, b: a | b, [
         (F.col("_stratum") == q.stratum) & (F.col("_bucket") == q.bucket) for q in quotas])
+
+
+def _boundary_groups(keyed: DataFrame, quotas: list[Quota], columns: list[str], h: Column):
+    """Decisions for the groups of identical rows in the boundary buckets."""
     needed = _by_stratum({q.stratum: q.needed for q in quotas}, 0)
-    groups = (keyed.filter(in_boundary)
+    groups = (keyed.filter(_in_boundary(quotas)).withColumn("_h", h)
               .groupBy("_stratum", "_h", *columns).agg(F.count("*").alias("_copies")))
     order = Window.partitionBy("_stratum").orderBy(
         "_h", *[F.col(c).asc_nulls_first() for c in columns])
