@@ -17,6 +17,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from ratingfx.functions.columns import decimal_or_null, integer_or_null, trim_space
+from ratingfx.session import has_at_most
 
 RATING_FIELDS = 4
 LOWEST_RATING = 0.5
@@ -25,6 +26,9 @@ HIGHEST_RATING = 5.0
 PARSED_RATING_COLUMNS = ["file_name", "line_no", "user_id", "item_id", "rating", "ts", "valid"]
 PARSED_CATALOGUE_COLUMNS = ["file_name", "line_no", "item_id", "title", "genres", "valid"]
 KEY = ["file_name", "line_no"]
+# Source files of one batch up to which earlier keys are read for those files
+# only; beyond it every earlier key is compared.
+LOOKUP_FILES = 10_000
 
 
 def parse_rating_lines(lines: DataFrame) -> DataFrame:
@@ -96,16 +100,37 @@ def _existing_keys(spark: SparkSession, paths: list[str]) -> DataFrame | None:
     return found
 
 
+def _keys_of_files(spark: SparkSession, paths: list[str], parsed: DataFrame) -> DataFrame | None:
+    """Keys already written for the source files that ``parsed`` names.
+
+    A batch names few files, so their names (at most ``LOOKUP_FILES``) become
+    a filter that Parquet checks against each written file's and row group's
+    min/max statistics: earlier files of other sources are skipped instead
+    of read, and the look-up does not grow with the whole history."""
+    known = _existing_keys(spark, paths)
+    if known is None:
+        return None
+    files = parsed.select("file_name").distinct()
+    if has_at_most(files, LOOKUP_FILES):
+        names = [r["file_name"] for r in files.collect()]
+        known = known.filter(F.col("file_name").isin(names))
+    return known.distinct()
+
+
 def append_new_lines(parsed: DataFrame, table: str, quarantine: str,
                      table_columns: list[str], quarantine_columns: list[str]) -> None:
     """Append valid rows to ``table`` and invalid ones to ``quarantine``,
-    skipping lines already present in either (idempotent on rerun)."""
+    skipping lines already present in either (idempotent on rerun).
+
+    Rows are sorted by file and line within each task before writing, so
+    every written file covers a narrow range of source files."""
     spark = parsed.sparkSession
-    known = _existing_keys(spark, [table, quarantine])
-    fresh = parsed if known is None else parsed.join(known.distinct(), KEY, "left_anti")
-    fresh.filter("valid").select(*table_columns).write.mode("append").parquet(table)
-    fresh.filter(~F.col("valid")).select(*quarantine_columns).write.mode("append") \
-        .parquet(quarantine)
+    known = _keys_of_files(spark, [table, quarantine], parsed)
+    fresh = parsed if known is None else parsed.join(known, KEY, "left_anti")
+    fresh.filter("valid").select(*table_columns).sortWithinPartitions(*KEY) \
+        .write.mode("append").parquet(table)
+    fresh.filter(~F.col("valid")).select(*quarantine_columns).sortWithinPartitions(*KEY) \
+        .write.mode("append").parquet(quarantine)
 
 
 def ingest_rating_lines(lines: DataFrame, table: str, quarantine: str) -> DataFrame:

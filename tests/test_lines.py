@@ -57,3 +57,19 @@ def test_rerun_adds_no_line_twice(spark, scratch):
     ingest_catalogue_lines(cat, f"{scratch}/c", f"{scratch}/cq")
     assert spark.read.parquet(f"{scratch}/c").count() == 1
     assert spark.read.parquet(f"{scratch}/cq").collect()[0].value == "m2::B::C"
+
+
+def test_ingest_skips_lines_already_written_for_the_batch_files(spark, scratch):
+    schema = "file_name string, line_no bigint, value string"
+    # Made-up raw lines from two files; the second run repeats file a.
+    first = [("a.dat", 1, "1::2::3::946684800"), ("a.dat", 2, "1::x::3::946684800"),
+             ("b.dat", 1, "5::6::4.5::946684800")]
+    again = [("a.dat", 1, "1::2::3::946684800"), ("a.dat", 2, "1::x::3::946684800"),
+             ("a.dat", 3, "2::2::4::946684800")]
+    table, quarantine = f"{scratch}/t", f"{scratch}/q"
+    ingest_rating_lines(spark.createDataFrame(first, schema), table, quarantine)
+    ingest_rating_lines(spark.createDataFrame(again, schema), table, quarantine)
+    valid = sorted((r.file_name, r.line_no) for r in spark.read.parquet(table).collect())
+    invalid = sorted((r.file_name, r.line_no) for r in spark.read.parquet(quarantine).collect())
+    assert valid == [("a.dat", 1), ("a.dat", 3), ("b.dat", 1)]
+    assert invalid == [("a.dat", 2)]
