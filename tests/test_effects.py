@@ -173,3 +173,16 @@ def test_joint_and_stacked_scores(sets):
     assert got["joint"].rmse == pytest.approx(want_joint, abs=1e-9)
     assert got["stacked"].rmse == pytest.approx(rmse(train, test, ["item", "user"], 5.0),
                                                 abs=1e-12)
+
+
+def test_long_grid_is_swept_in_batches(sets, monkeypatch):
+    from ratingfx.plans import tuning
+    train, test = sets
+    grid = [0.0, 1.0, 2.5, 5.0, 7.5]
+    whole = {(r.lam, r.model): r.rmse for r in sweep(train, test, grid).collect()}
+    monkeypatch.setattr(tuning, "GRID_BATCH", 2)
+    batched = {(r.lam, r.model): r.rmse for r in sweep(train, test, grid).collect()}
+    assert len(batched) == len(grid) * len(tuning.SWEEP_MODELS)
+    assert batched.keys() == whole.keys()
+    for k, v in whole.items():
+        assert batched[k] == pytest.approx(v, abs=1e-12) if v is not None else batched[k] is None
