@@ -22,8 +22,8 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratingfx.operators.joins import BROADCAST_ROWS, keyed_join
-from ratingfx.session import cut_lineage, has_at_most
+from ratingfx.operators.joins import BROADCAST_ROWS, fits_broadcast, keyed_join
+from ratingfx.session import cut_lineage
 
 
 def global_mean(rows: DataFrame, rating: str = "rating") -> tuple[int, float | None]:
@@ -97,7 +97,7 @@ class EffectFitter:
             *[(F.col(f"_s{g}") / (F.col("n") + F.lit(lam))).alias(f"e{g}")
               for g, lam in enumerate(lams)])
         table_df = cut_lineage(table_df)
-        small = has_at_most(table_df, self.broadcast_rows)
+        small = fits_broadcast(table_df, self.broadcast_rows)
         table = EffectTable(dimension, column, table_df, self.grid_size, small)
 
         joined = keyed_join(parent.rows, table_df.drop("n"), [column], how="left",

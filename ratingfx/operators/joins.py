@@ -1,6 +1,7 @@
 """Joins with a checked broadcast and null-safe keys.
 
-A side is broadcast only after ``has_at_most`` has proved it small; beyond
+A side is broadcast only after ``has_at_most`` has proved it small, in rows
+and in estimated bytes (a table with one column per penalty is wide); beyond
 that bound the join is left to a shuffle, where adaptive execution splits
 partitions of hot keys. Keys compare null-safely wherever a NULL key forms
 a group of its own (genre, year and age may be NULL)."""
@@ -16,6 +17,32 @@ from ratingfx.session import has_at_most
 
 # Rows up to which a lookup table is broadcast to every task.
 BROADCAST_ROWS = 2_000_000
+# Estimated bytes up to which a lookup table is broadcast.
+BROADCAST_BYTES = 256 << 20
+# Bytes per value of fixed-width types; strings are assumed to average
+# STRING_BYTES, other types OTHER_BYTES; each row adds ROW_OVERHEAD.
+FIXED_BYTES = {"bigint": 8, "double": 8, "int": 4, "float": 4, "smallint": 2, "tinyint": 1,
+               "boolean": 1, "date": 4, "timestamp": 8}
+STRING_BYTES = 32
+OTHER_BYTES = 16
+ROW_OVERHEAD = 16
+
+
+def row_bytes(df: DataFrame) -> int:
+    """Estimated bytes of one row of ``df`` in a broadcast hash table."""
+    total = ROW_OVERHEAD
+    for f in df.schema.fields:
+        name = f.dataType.simpleString()
+        total += FIXED_BYTES.get(name, STRING_BYTES if name == "string" else OTHER_BYTES)
+    return total
+
+
+def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> bool:
+    """True when ``df`` may be broadcast: at most ``max_rows`` rows and at
+    most ``BROADCAST_BYTES`` by the schema's width estimate. Reads at most
+    the bound plus one row."""
+    bound = max(1, min(int(max_rows), BROADCAST_BYTES // row_bytes(df)))
+    return has_at_most(df, bound)
 
 
 def lookup_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str = "left",
@@ -23,7 +50,7 @@ def lookup_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str = "
     """Join ``table`` onto ``rows`` by ``keys``; the result keeps the key
     columns of ``rows`` once. ``table`` should be materialised (it is
     counted up to ``broadcast_rows + 1`` rows to decide the strategy)."""
-    small = has_at_most(table, broadcast_rows)
+    small = fits_broadcast(table, broadcast_rows)
     return keyed_join(rows, table, keys, how=how, null_safe=null_safe, broadcast=small)
 
 

@@ -37,8 +37,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratingfx.functions.columns import split_hash
-from ratingfx.operators.joins import keyed_join
-from ratingfx.session import cut_lineage, has_at_most, shared_dir, spread
+from ratingfx.operators.joins import fits_broadcast, keyed_join
+from ratingfx.session import cut_lineage, shared_dir, spread
 
 QUANTILES = [0.0, 0.25, 0.5, 0.75, 1.0]
 # Expected rows per hash bucket; the boundary ranking works on about this many.
@@ -135,7 +135,7 @@ def stratified_holdout(df: DataFrame, p: float = 0.1, seed: int = 1, rating: str
         edge = keyed_join(keyed.filter(in_boundary).withColumn("_h", h),
                           groups.select("_stratum", "_h", *columns, "_take", "_copies"),
                           ["_stratum", "_h", *columns], how="left",
-                          broadcast=has_at_most(groups, GROUP_BROADCAST_ROWS))
+                          broadcast=fits_broadcast(groups, GROUP_BROADCAST_ROWS))
         # Groups split between the two sides get NULL and are regenerated below.
         edge = edge.withColumn("held_out", F.when(F.col("_take") == F.col("_copies"), True)
                                .when(F.col("_take") == 0, False))
