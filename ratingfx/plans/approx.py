@@ -1,6 +1,6 @@
 """Approximate statistics for very large rating sets: quantile breaks from a
-sketch and distinct counts from HyperLogLog++. Both are single aggregates
-with small, mergeable partial states."""
+sketch and distinct counts from HyperLogLog sketches. Both are single
+aggregates with small, mergeable partial states."""
 
 from __future__ import annotations
 
@@ -13,8 +13,10 @@ from ratingfx.sources.tables import read_ratings
 
 # Sketch accuracy: ranks are within n / QUANTILE_ACCURACY of the target.
 QUANTILE_ACCURACY = 10000
-# Relative standard deviation of the distinct-count sketch.
-DISTINCT_RSD = 0.005
+# log2 of the HLL sketch's register count: 2^16 registers give a relative
+# standard error of about 1.04 / 2^8, 0.4%. The sketch is one binary value per
+# partial aggregate, so a fine sketch costs no wide aggregation buffer.
+SKETCH_LG_K = 16
 
 
 def approx_quantile_breaks(rows: DataFrame, rating: str = "rating",
@@ -38,8 +40,9 @@ def approx_rating_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate numbers of distinct users and items in ratings."""
     ratings = read_ratings(spark, data_dir)
-    agg = ratings.agg(F.approx_count_distinct("user_id", DISTINCT_RSD).alias("users"),
-                      F.approx_count_distinct("item_id", DISTINCT_RSD).alias("items"))
+    agg = ratings.agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", SKETCH_LG_K)).alias("users"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("item_id", SKETCH_LG_K)).alias("items"))
     entries = F.array(
         F.struct(F.lit("users").alias("measure"), F.col("users").cast("bigint").alias("approx_count")),
         F.struct(F.lit("items").alias("measure"), F.col("items").cast("bigint").alias("approx_count")))
