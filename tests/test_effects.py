@@ -11,7 +11,7 @@ from ratingfx.operators.backfit import backfit_item_user
 from ratingfx.operators.effects import global_mean, rmse_summary
 from ratingfx.operators.model import AdditiveEffects, AdditiveEffectsModel
 from ratingfx.plans.prepare import enrich, genre_dictionary
-from ratingfx.plans.tuning import joint_versus_stacked, sweep
+from ratingfx.plans.tuning import joint_versus_stacked, refit_at_best_lambda, sweep
 from ratingfx.sources.lines import parse_catalogue_lines
 
 CATALOGUE = ["1::Alpha (1995)::Comedy|Drama", "2::Beta, The (Le Bêta) (1999)::Action",
@@ -186,3 +186,26 @@ def test_long_grid_is_swept_in_batches(sets, monkeypatch):
     assert batched.keys() == whole.keys()
     for k, v in whole.items():
         assert batched[k] == pytest.approx(v, abs=1e-12) if v is not None else batched[k] is None
+
+
+def test_refit_at_best_lambda(sets):
+    train, test = sets
+    from ratingfx.plans import tuning
+    scores = {r.lam: r.rmse for r in sweep(train, test, tuning.LAMBDA_GRID,
+                                           models={"m": ["item", "user", "genre"]}).collect()}
+    best = min(scores, key=lambda lam: (round(scores[lam] + 1e-9, 6), lam))
+    got = refit_at_best_lambda(train, test, train, test).first()
+    assert got.lam == best
+    assert got.n == len(TEST) and got.n_missing == 0
+    assert got.rmse == pytest.approx(rmse(train, test, ["item", "user", "genre"], best), abs=1e-6)
+
+
+def test_refit_without_a_scored_lambda_predicts_nothing(spark, sets):
+    train, test = sets
+    action = train.filter("item_id = 2").first()["genre_id"]
+    # Item 5 is in the catalogue but has no training rating: no λ scores it.
+    unseen = spark.createDataFrame([(1, 5, 3.0, 978307200, "Epsilon (1999)", action, 1999, 2)],
+                                   test.schema)
+    got = refit_at_best_lambda(train, test.unionByName(unseen), train, test).first()
+    assert got.lam is None and got.rmse is None
+    assert got.n == len(TEST) and got.n_missing == len(TEST)
