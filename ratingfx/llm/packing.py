@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ratingfx.llm.words import blocks, words_of
+from ratingfx.llm.words import in_blocks, words_of
 from ratingfx.session import cut_lineage
 
 SEQUENCE = 2048
@@ -41,7 +41,7 @@ class WordIds:
     """The ids of words seen so far, so that each distinct word is encoded
     once. Forgets them all when there are ``MOST`` words."""
 
-    MOST = 2_000_000
+    MOST = 1_000_000
 
     def __init__(self, tokenizer) -> None:
         self.tokenizer = tokenizer
@@ -80,15 +80,14 @@ def token_ids(texts: list[str | None], known: WordIds) -> Iterator[np.ndarray]:
 
     The tokenizer drops white space and never joins letters across it, so a
     text's ids are those of its words, one after the other."""
-    for begin, end in blocks(texts):
-        words = words_of(texts[begin:end], lower=False)
-        codes, at, which = np.unique(words.codes, return_index=True, return_inverse=True)
-        rows = known.rows(codes, lambda j: words.text_of(at[j]))
-        sizes, begins = known.sizes[rows], known.begins[rows]
-        for i in range(end - begin):
-            own = which[words.first[i]:words.first[i + 1]]
-            n = sizes[own]
-            yield known.flat[np.arange(n.sum()) + np.repeat(begins[own] - np.cumsum(n) + n, n)]
+    words = words_of(texts, lower=False)
+    codes, at, which = np.unique(words.codes, return_index=True, return_inverse=True)
+    rows = known.rows(codes, lambda j: words.text_of(at[j]))
+    sizes, begins = known.sizes[rows], known.begins[rows]
+    for i in range(len(texts)):
+        own = which[words.first[i]:words.first[i + 1]]
+        n = sizes[own]
+        yield known.flat[np.arange(n.sum()) + np.repeat(begins[own] - np.cumsum(n) + n, n)]
 
 
 def _pieces(tokenizer_path: str, length: int):
@@ -97,7 +96,7 @@ def _pieces(tokenizer_path: str, length: int):
         from tokenizers import Tokenizer
 
         known = WordIds(Tokenizer.from_file(tokenizer_path))
-        for batch in batches:
+        for batch in in_blocks(batches):
             rows = []
             for doc, ids in zip(batch.column(0).to_pylist(),
                                 token_ids(batch.column(1).to_pylist(), known)):

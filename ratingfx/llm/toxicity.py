@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratingfx.llm.logistic import fit_logistic, id_remainder, labelled_sample, sigmoid
-from ratingfx.llm.words import blocks, words_of
+from ratingfx.llm.words import in_blocks, words_of
 from ratingfx.session import cut_lineage
 
 # Labelled documents that lexicon and weights are learned from, at most.
@@ -130,7 +130,7 @@ class TermAutomaton:
 
 def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Documents with each word beginning, toxic and clean."""
-    for batch in batches:
+    for batch in in_blocks(batches):
         toxic, clean = Counter(), Counter()
         for text, label in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
             seen = {EDGES.sub("", w) + END for w in set((text or "").lower().split())}
@@ -172,18 +172,17 @@ def _lexicon(sample: DataFrame, n_toxic: int, n_clean: int) -> list[str]:
 
 def _hits(texts: list[str | None], automaton: TermAutomaton) -> Iterator[tuple[int, int, int, bool, int]]:
     """(text, term, edits, quoted, words of the text) of every hit."""
-    for begin, end in blocks(texts):
-        words = words_of(texts[begin:end])
-        _, at, which = np.unique(words.codes, return_index=True, return_inverse=True)
-        found = [automaton.find(EDGES.sub("", words.text_of(j).lower())) for j in at]
-        marked = np.array([f is not None for f in found], bool)
-        for j in np.flatnonzero(marked[which]) if len(at) else ():
-            i = int(np.searchsorted(words.first, j, side="right")) - 1
-            low, high = words.first[i], words.first[i + 1]
-            before = words.data[words.starts[max(low, j - CONTEXT)]:words.starts[j] + 3].tobytes()
-            after = words.data[words.ends[j] - 1:words.ends[min(high - 1, j + CONTEXT)]].tobytes()
-            edits, term = found[which[j]]
-            yield begin + i, term, edits, _quoted(before, after), int(high - low)
+    words = words_of(texts)
+    _, at, which = np.unique(words.codes, return_index=True, return_inverse=True)
+    found = [automaton.find(EDGES.sub("", words.text_of(j).lower())) for j in at]
+    marked = np.array([f is not None for f in found], bool)
+    for j in np.flatnonzero(marked[which]) if len(at) else ():
+        i = int(np.searchsorted(words.first, j, side="right")) - 1
+        low, high = words.first[i], words.first[i + 1]
+        before = words.data[words.starts[max(low, j - CONTEXT)]:words.starts[j] + 3].tobytes()
+        after = words.data[words.ends[j] - 1:words.ends[min(high - 1, j + CONTEXT)]].tobytes()
+        edits, term = found[which[j]]
+        yield i, term, edits, _quoted(before, after), int(high - low)
 
 
 def _quoted(before: bytes, after: bytes) -> bool:
@@ -215,7 +214,7 @@ class ToxicityModel:
 def _evidence_counts(terms: list[str]):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         automaton = TermAutomaton(terms)
-        for batch in batches:
+        for batch in in_blocks(batches):
             labels = batch.column(1).to_pylist()
             seen = {(i, term, edits) for i, term, edits, _, _ in _hits(batch.column(0).to_pylist(), automaton)}
             counts = Counter((term, edits, int(labels[i])) for i, term, edits in seen)
@@ -229,7 +228,7 @@ def _evidence_counts(terms: list[str]):
 def _training_features(model: ToxicityModel):
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         automaton = TermAutomaton(model.terms)
-        for batch in batches:
+        for batch in in_blocks(batches):
             x = model.features(batch.column(0).to_pylist(), automaton)
             yield pa.RecordBatch.from_arrays(
                 [*(pa.array(c) for c in x.T), batch.column(1)], ["abuse", "quoted", "density", "label"])
@@ -267,7 +266,7 @@ def toxicity_scores(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     and empty texts get the score of a text without any term."""
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         automaton = TermAutomaton(model.terms)
-        for batch in batches:
+        for batch in in_blocks(batches):
             x = model.features(batch.column(1).to_pylist(), automaton)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sigmoid(x @ model.weights + model.intercept))],

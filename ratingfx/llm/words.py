@@ -12,8 +12,9 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 1 << 20
 SHINGLE = 5
 
 _BASE = 0x9E3779B97F4A7C15
@@ -78,18 +79,18 @@ def words_of(texts: list[str | None], lower: bool = True) -> Words:
     return Words(data, starts, ends, mixed(codes), np.searchsorted(starts, text_starts))
 
 
-def blocks(texts: list[str | None], limit: int = BLOCK_BYTES) -> Iterator[tuple[int, int]]:
-    """Ranges of texts that hold about ``limit`` characters each (a longer
-    text is a range of its own)."""
-    begin = size = 0
-    for i, t in enumerate(texts):
-        n = len(t) if t else 0
-        if size and size + n > limit:
-            yield begin, i
-            begin, size = i, 0
-        size += n
-    if begin < len(texts):
-        yield begin, len(texts)
+def in_blocks(batches: Iterator[pa.RecordBatch], text: str = "text") -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about a megabyte of text each, which keeps
+    a task's memory small; a longer text is a batch of its own."""
+    for batch in batches:
+        sizes = pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False)
+        ends = np.cumsum(sizes, dtype=np.int64)
+        begin = 0
+        while begin < len(ends):
+            done = ends[begin - 1] if begin else 0
+            end = max(begin + 1, int(np.searchsorted(ends, done + BLOCK_BYTES, side="right")))
+            yield batch.slice(begin, end - begin)
+            begin = end
 
 
 def shingle_codes(words: Words, width: int = SHINGLE) -> tuple[np.ndarray, np.ndarray]:
@@ -112,7 +113,3 @@ def shingle_codes(words: Words, width: int = SHINGLE) -> tuple[np.ndarray, np.nd
         own = words.codes[words.first[i]:words.first[i + 1]]
         out[begins[i]] = (own * factors[:len(own)]).sum(dtype=np.uint64) + np.uint64(len(own))
     return mixed(out), begins
-
-
-def strings(column: pa.Array | pa.ChunkedArray) -> list[str | None]:
-    return column.to_pylist()
