@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratingfx.llm.documents import sent
 from ratingfx.operators.joins import fits_broadcast
 from ratingfx.session import cut_lineage
 
@@ -87,7 +88,7 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, least_share: int =
     prints = cut_lineage(_fingerprints(items).select("fingerprint").distinct())
     hit = cut_lineage(_fingerprints(texts).join(_small(prints), "fingerprint", "left_semi")
                       .select("id").distinct())
-    suspects = texts.join(hit, "id", "left_semi")
+    suspects = texts.join(sent(hit), "id", "left_semi")
 
     found = []
     for width in [WINDOW, *sorted(short)]:

@@ -6,6 +6,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ratingfx.llm.documents import sent
+
 
 def id_remainder(parts: int, column: str = "doc_id"):
     """crc32 of the id's text modulo ``parts``: which fold a document is in."""
@@ -18,7 +20,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int) -
     known = labels.where(F.col(label).isNotNull()).select("doc_id", F.col(label).alias("label"))
     total = max(1, known.count())
     drawn = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(1_000_000 * min(1.0, rows / total)))
-    return docs.select("doc_id", "text").join(drawn, "doc_id")
+    return docs.select("doc_id", "text").join(sent(drawn), "doc_id")
 
 
 def fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1.0, steps: int = 50,

@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratingfx.llm.documents import without
 from ratingfx.llm.logistic import fit_logistic, id_remainder, labelled_sample, sigmoid
 from ratingfx.llm.words import in_blocks, words_of
 from ratingfx.session import cut_lineage
@@ -278,7 +279,7 @@ def toxicity_scores(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 def without_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = TOXIC_SCORE) -> DataFrame:
     """``docs`` without those that score ``threshold`` or more."""
     toxic = toxicity_scores(docs, model).where(F.col("score") >= threshold)
-    return docs.join(toxic.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    return without(docs, toxic)
 
 
 def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
