@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ratingfx.llm.decontamination import benchmark_overlap
+from ratingfx.llm.documents import without
 from ratingfx.llm.near_duplicates import near_duplicate_groups
 from ratingfx.llm.packing import default_tokenizer, packed
 from ratingfx.llm.repeated_passages import without_repeated_passages
@@ -24,8 +25,7 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near duplicates."""
-    copies = near_duplicate_groups(docs).where("not kept").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    return without(docs, near_duplicate_groups(docs).where("not kept"))
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,8 +36,7 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that benchmark items do not contaminate."""
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    leaks = benchmark_overlap(docs, benchmark).where("contaminated").select("doc_id")
-    return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)
+    return without(docs, benchmark_overlap(docs, benchmark).where("contaminated"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
