@@ -9,8 +9,11 @@ on a real cluster), so they survive the loss of any executor.
 
 from __future__ import annotations
 
+import functools
 import tempfile
+import threading
 import uuid
+from collections.abc import Callable
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -93,10 +96,48 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     from the files. (A reliable ``checkpoint()`` would compute the frame
     twice: once for the action and once more to write it.)"""
     if shared_dir(df.sparkSession):
-        return write_table(df, new_run_dir(df.sparkSession, "stage"))
+        path = new_run_dir(df.sparkSession, "stage")
+        if _steps():
+            _steps()[-1].append((df.sparkSession, path))
+        return write_table(df, path)
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
+_running = threading.local()
+
+
+def _steps() -> list[list[tuple[SparkSession, str]]]:
+    """The folders that each running self-cleaning job has written so far."""
+    return _running.__dict__.setdefault("steps", [])
+
+
+def self_cleaning(job: Callable) -> Callable:
+    """Makes ``job`` remove the tables that it wrote by ``cut_lineage`` once it
+    is done. A DataFrame that it returns is written first, so only the result
+    stays in the shared folder."""
+    @functools.wraps(job)
+    def run(*args, **kwargs):
+        _steps().append([])
+        try:
+            result = job(*args, **kwargs)
+            if isinstance(result, DataFrame):
+                made = _steps()[-1]
+                _steps()[-1] = []
+                try:
+                    result = cut_lineage(result)
+                    kept = _steps()[-1]
+                finally:
+                    _steps()[-1] = made
+                if len(_steps()) > 1:
+                    _steps()[-2].extend(kept)
+            return result
+        finally:
+            for spark, path in _steps().pop():
+                folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+                folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+    return run
+
+
 def has_at_most(df: DataFrame, max_rows: int) -> bool:
     """True when ``df`` has no more than ``max_rows`` rows.
 
