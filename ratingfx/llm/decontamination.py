@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ratingfx.llm.documents import sent
 from ratingfx.operators.joins import fits_broadcast
-from ratingfx.session import cut_lineage
+from ratingfx.session import cut_lineage, self_cleaning
 
 WINDOW = 13
 GRAM = 5
@@ -68,6 +68,7 @@ def _small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if fits_broadcast(table) else table
 
 
+@self_cleaning
 def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, least_share: int = 20) -> DataFrame:
     """One row per document: doc_id, n_words, n_hit, n_items, items_sha256,
     contaminated.

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from ratingfx.llm.gated_model import BUCKETS, FREQUENT, GatedModel
 from ratingfx.llm.logistic import id_remainder
 from ratingfx.llm.words import Words, in_blocks, words_of
-from ratingfx.session import cut_lineage
+from ratingfx.session import cut_lineage, self_cleaning
 
 END = 0
 END_CODE = 0
@@ -101,6 +101,7 @@ def _trainer(model: GatedModel, known: np.ndarray, numbers: np.ndarray) -> Calla
     return train
 
 
+@self_cleaning
 def trained(model: GatedModel, docs: DataFrame, known: np.ndarray, numbers: np.ndarray) -> GatedModel:
     """The model after one pass over all texts, in ``ROUNDS`` rounds."""
     for turn in range(ROUNDS):
@@ -116,6 +117,7 @@ def trained(model: GatedModel, docs: DataFrame, known: np.ndarray, numbers: np.n
     return model
 
 
+@self_cleaning
 def language_model_scores(docs: DataFrame, learn_from: Column) -> DataFrame:
     """One row per document: doc_id, n_tokens, n_known, train_tokens,
     base_score, score.

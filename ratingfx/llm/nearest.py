@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ratingfx.session import cut_lineage
+from ratingfx.session import cut_lineage, self_cleaning
 
 NEIGHBOURS = 10
 QUERY_EVERY = 100
@@ -121,6 +121,7 @@ def scan(query: np.ndarray, turned_query: np.ndarray, originals: np.ndarray, tur
     return found, scores
 
 
+@self_cleaning
 def nearest_neighbours(table: DataFrame, id_: str = "vec_id", vector: str = "embedding",
                        every: int = QUERY_EVERY, wanted: int = NEIGHBOURS,
                        held: float = HELD) -> DataFrame:

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ratingfx.llm.words import in_blocks, words_of
-from ratingfx.session import cut_lineage
+from ratingfx.session import cut_lineage, self_cleaning
 
 SEQUENCE = 2048
 END_ID = 0
@@ -203,6 +203,7 @@ def packing_plan(counts: np.ndarray) -> Plan:
     return Plan(*table.T, sequences)
 
 
+@self_cleaning
 def packed(docs: DataFrame, tokenizer_path: str, length: int = SEQUENCE) -> DataFrame:
     """One row per piece of each document: doc_id, piece, start, length,
     ids_crc32, sequence_id, offset.

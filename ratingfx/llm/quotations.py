@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratingfx.llm.words import in_blocks
-from ratingfx.session import cut_lineage
+from ratingfx.session import cut_lineage, self_cleaning
 
 MARKS = re.compile(r"^(?:[ \t]*>)+")
 SPACE = re.compile(r"\s+")
@@ -94,6 +94,7 @@ def _replies(parsed: DataFrame) -> DataFrame:
             .select("message_id", F.col("best.writer.message_id").alias("reply_to")))
 
 
+@self_cleaning
 def reply_conversations(messages: DataFrame) -> DataFrame:
     """One row per message: conversation_id, depth, message_id, reply_to,
     role, text.

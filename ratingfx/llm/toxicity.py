@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from ratingfx.llm.documents import without
 from ratingfx.llm.logistic import fit_logistic, id_remainder, labelled_sample, sigmoid
 from ratingfx.llm.words import in_blocks, words_of
-from ratingfx.session import cut_lineage
+from ratingfx.session import cut_lineage, self_cleaning
 
 # Labelled documents that lexicon and weights are learned from, at most.
 TRAIN_DOCUMENTS = 20_000
@@ -236,6 +236,7 @@ def _training_features(model: ToxicityModel):
     return compute
 
 
+@self_cleaning
 def fit_toxicity(docs: DataFrame, labels: DataFrame, rows: int = TRAIN_DOCUMENTS) -> ToxicityModel:
     """Learns lexicon and weights from at most about ``rows`` documents
     (``doc_id``, ``text``) that ``labels`` (``doc_id``, ``toxic``) marks."""
