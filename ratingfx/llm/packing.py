@@ -130,7 +130,7 @@ def length_prices(counts: np.ndarray, rounds: int = ROUNDS) -> np.ndarray:
     price = np.full(capacity + 1, -1.0)
     price[lengths] = lengths / capacity
     cover = np.zeros(capacity + 1)
-    for turn in range(1, rounds + 1):
+    for turn in range(1, rounds + 1 if len(lengths) else 1):
         _, take = _knapsack(price, capacity)
         room = capacity - lengths
         weight = counts[lengths] / rounds

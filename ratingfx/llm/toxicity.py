@@ -56,7 +56,7 @@ class TermAutomaton:
     at most one edit. A state stands for a set of (trie node, edits so far)
     and is built when a word first leads to it."""
 
-    MOST_STATES = 200_000
+    MOST_STATES = 20_000
 
     def __init__(self, terms: list[str]) -> None:
         self.terms = terms
