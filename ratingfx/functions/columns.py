@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 SECONDS_PER_DAY = 86400
 
-# Base-10 integer: optional sign, then digits only.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+# Base-10 integer: optional sign, then digits only. (In these patterns ``\z`` is
+# the very end; ``$`` would also match before a final line break.)
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 # Plain decimal number: optional sign, digits with an optional fraction, or a
 # bare fraction; no exponent, no surrounding space.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 # Four ASCII digits.
-YEAR_PATTERN = r"^[0-9]{4}$"
+YEAR_PATTERN = r"^[0-9]{4}\z"
 
 
 def _col(c: str | Column) -> Column:

@@ -18,6 +18,7 @@ from ratingfx.operators.joins import keyed_join
 from ratingfx.operators.model import DIMENSIONS, AdditiveEffects, AdditiveEffectsModel
 from ratingfx.plans.common import rounded
 from ratingfx.plans.prepare import prepared
+from ratingfx.session import new_run_dir, write_table
 
 FIXED_LAMBDA = 5.0
 KEY_COLUMNS = ["user_id", "item_id", "ts", "rating"]
@@ -168,7 +169,7 @@ def fixed_lambda_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-row test predictions of mean plus item and user effects at λ = 5."""
     sets = prepared(spark, data_dir)
     model = AdditiveEffects(["item", "user"], FIXED_LAMBDA).fit(sets.train)
-    return rounded(model.transform(sets.test).select(*KEY_COLUMNS, "prediction"))
+    return model.transform(sets.test).select(*KEY_COLUMNS, "prediction")
 
 
 def fixed_lambda_score(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -191,12 +192,12 @@ def final_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def final_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-row validation predictions of the final model; the fitted effect
-    tables are written under the run folder first."""
+    tables are written to a new folder first."""
     sets = prepared(spark, data_dir)
     model = final_fit(spark, data_dir)
-    model.effects().write.mode("errorifexists").parquet(f"{sets.folder}/final_effects")
+    write_table(model.effects(), new_run_dir(spark, "final-effects"))
     scored = model.transform(sets.validation_enriched)
-    return rounded(scored.select(*KEY_COLUMNS, "prediction"))
+    return scored.select(*KEY_COLUMNS, "prediction")
 
 
 def _scoreboard(spark: SparkSession, data_dir: str, models: dict[str, list[str]],

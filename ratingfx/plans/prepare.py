@@ -15,7 +15,6 @@ the results and cuts the lineage before the next, multi-pass step.
 
 from __future__ import annotations
 
-import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +24,7 @@ from ratingfx.functions.columns import age_at_rating, release_year
 from ratingfx.operators.joins import lookup_join, presence_flag
 from ratingfx.operators.numbering import dense_ids
 from ratingfx.operators.split import stratified_holdout
-from ratingfx.session import new_run_dir, write_table
+from ratingfx.session import new_run_dir, table_state, write_table
 from ratingfx.sources.tables import read_movies, read_ratings
 
 RATING_COLUMNS = ["user_id", "item_id", "rating", "ts"]
@@ -136,14 +135,16 @@ def prepare_sets(ratings: DataFrame, movies: DataFrame, folder: str) -> Prepared
     return PreparedSets(folder, holdout, dictionary, enriched, splits)
 
 
-_PREPARED: dict[tuple[str, str], PreparedSets] = {}
+_PREPARED: dict[tuple, PreparedSets] = {}
 
 
 def prepared(spark: SparkSession, data_dir: str) -> PreparedSets:
     """Prepared sets for the tables in ``data_dir``, built once per session.
 
-    Later calls in the same application reuse the written tables."""
-    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir))
+    Later calls in the same application reuse the written tables, unless the
+    input tables have changed in size or time since."""
+    key = (spark.sparkContext.applicationId, data_dir,
+           *(table_state(spark, f"{data_dir}/{name}.parquet") for name in ("ratings", "movies")))
     found = _PREPARED.get(key)
     if found is not None:
         return found

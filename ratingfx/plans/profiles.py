@@ -118,4 +118,4 @@ def binned_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_binned_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """As ``binned_box_stats`` from quantile sketches, for very many items."""
-    return rounded(approx_five_numbers(_item_means(spark, data_dir), "bin", "avg"))
+    return approx_five_numbers(_item_means(spark, data_dir), "bin", "avg")

@@ -76,6 +76,14 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     return f"{require_shared_dir(spark).rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def table_state(spark: SparkSession, path: str) -> tuple[int, int]:
+    """Size and time of the last change of a table's files."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    changed = max((f.getModificationTime() for f in files.listStatus(folder)), default=0)
+    return files.getContentSummary(folder).getLength(), changed
+
+
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` as Parquet at a new path and return the table read back.
 

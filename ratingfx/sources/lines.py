@@ -17,7 +17,6 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from ratingfx.functions.columns import decimal_or_null, integer_or_null, trim_space
-from ratingfx.session import has_at_most
 
 RATING_FIELDS = 4
 LOWEST_RATING = 0.5
@@ -26,9 +25,8 @@ HIGHEST_RATING = 5.0
 PARSED_RATING_COLUMNS = ["file_name", "line_no", "user_id", "item_id", "rating", "ts", "valid"]
 PARSED_CATALOGUE_COLUMNS = ["file_name", "line_no", "item_id", "title", "genres", "valid"]
 KEY = ["file_name", "line_no"]
-# Source files of one batch up to which earlier keys are read for those files
-# only; beyond it every earlier key is compared.
-LOOKUP_FILES = 10_000
+# What Spark reports for a table that does not exist or has no files yet.
+NOTHING_WRITTEN = {"PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"}
 
 
 def parse_rating_lines(lines: DataFrame) -> DataFrame:
@@ -94,27 +92,21 @@ def _existing_keys(spark: SparkSession, paths: list[str]) -> DataFrame | None:
     for path in paths:
         try:
             keys = spark.read.parquet(path).select(*KEY)
-        except AnalysisException:
+        except AnalysisException as e:
+            if e.getCondition() not in NOTHING_WRITTEN:
+                raise
             continue
         found = keys if found is None else found.unionByName(keys)
     return found
 
 
 def _keys_of_files(spark: SparkSession, paths: list[str], parsed: DataFrame) -> DataFrame | None:
-    """Keys already written for the source files that ``parsed`` names.
-
-    A batch names few files, so their names (at most ``LOOKUP_FILES``) become
-    a filter that Parquet checks against each written file's and row group's
-    min/max statistics: earlier files of other sources are skipped instead
-    of read, and the look-up does not grow with the whole history."""
+    """Keys already written for the source files that ``parsed`` names."""
     known = _existing_keys(spark, paths)
     if known is None:
         return None
     files = parsed.select("file_name").distinct()
-    if has_at_most(files, LOOKUP_FILES):
-        names = [r["file_name"] for r in files.collect()]
-        known = known.filter(F.col("file_name").isin(names))
-    return known.distinct()
+    return known.join(files, "file_name", "left_semi").select(*KEY).distinct()
 
 
 def append_new_lines(parsed: DataFrame, table: str, quarantine: str,

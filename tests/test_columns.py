@@ -45,3 +45,10 @@ def test_functions_stay_in_the_jvm(spark):
         .executedPlan().toString()
     assert "PythonUDF" not in plan and "EvalPython" not in plan
     assert df.select(F.lit(1)).count() == 1
+
+
+def test_numbers_end_where_the_text_ends(spark):
+    from ratingfx.functions.columns import decimal_or_null, integer_or_null
+    rows = spark.createDataFrame([("12\r",), ("12\n",), ("12",)], "v string")
+    got = [tuple(r) for r in rows.select(integer_or_null("v"), decimal_or_null("v")).collect()]
+    assert got == [(None, None), (None, None), (12, 12.0)]

@@ -193,7 +193,7 @@ def test_refit_at_best_lambda(sets):
     from ratingfx.plans import tuning
     scores = {r.lam: r.rmse for r in sweep(train, test, tuning.LAMBDA_GRID,
                                            models={"m": ["item", "user", "genre"]}).collect()}
-    best = min(scores, key=lambda lam: (round(scores[lam] + 1e-9, 6), lam))
+    best = min(scores, key=lambda lam: (scores[lam], lam))
     got = refit_at_best_lambda(train, test, train, test).first()
     assert got.lam == best
     assert got.n == len(TEST) and got.n_missing == 0
@@ -209,3 +209,18 @@ def test_refit_without_a_scored_lambda_predicts_nothing(spark, sets):
     got = refit_at_best_lambda(train, test.unionByName(unseen), train, test).first()
     assert got.lam is None and got.rmse is None
     assert got.n == len(TEST) and got.n_missing == len(TEST)
+
+
+def test_best_lambda_tells_close_scores_apart(spark):
+    from ratingfx.plans.tuning import best_lambdas
+    rows = spark.createDataFrame([("m", 3.5, 0.8000002), ("m", 4.0, 0.8000001), ("m", 4.5, None)],
+                                 "model string, lam double, rmse double")
+    assert best_lambdas(rows).first().lam == 4.0
+
+
+def test_final_predictions_can_be_called_twice(spark, data_root):
+    import os
+    from ratingfx.plans.models import final_predictions
+    small = os.path.join(data_root, "sf0.001")
+    first, second = final_predictions(spark, small), final_predictions(spark, small)
+    assert first.count() == second.count() > 0
