@@ -12,6 +12,16 @@ from ratingfx.operators.joins import fits_broadcast
 from ratingfx.session import cut_lineage
 
 SENT_ROWS = 400_000
+# Rows that a task hands to Python at a time.
+ROWS_TOGETHER = 1_000
+
+
+def few_rows_together(table: DataFrame) -> None:
+    """Lowers the session's Arrow batch size to ``ROWS_TOGETHER``: the usual
+    10,000 rows are a lot of memory where each is a whole text."""
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(table.sparkSession.conf.get(key)) <= ROWS_TOGETHER:
+        table.sparkSession.conf.set(key, str(ROWS_TOGETHER))
 
 
 def sent(table: DataFrame) -> DataFrame:

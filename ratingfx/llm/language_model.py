@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratingfx.llm.documents import few_rows_together
 from ratingfx.llm.gated_model import BUCKETS, FREQUENT, GatedModel
 from ratingfx.llm.logistic import id_remainder
 from ratingfx.llm.words import Words, in_blocks, words_of
@@ -127,6 +128,7 @@ def language_model_scores(docs: DataFrame, learn_from: Column) -> DataFrame:
     so null and empty texts have one token. ``base_score`` is the log10
     probability under smoothed word counts, ``score`` that of the model. Where
     nothing can be learned from, all words count as unseen."""
+    few_rows_together(docs)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", learn_from.alias("learn"))
     learning = docs.where("learn")
     counts = cut_lineage(word_counts(learning))

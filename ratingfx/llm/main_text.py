@@ -20,6 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from ratingfx.llm.documents import few_rows_together
 from ratingfx.llm.words import in_blocks
 
 TOKEN = re.compile(
@@ -183,6 +184,7 @@ def _extracted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def extracted_pages(pages: DataFrame) -> DataFrame:
     """One row per page: page_id, url, text, n_chars (characters of the text).
     ``pages`` has ``page_id``, ``url`` and ``html``; other columns are ignored."""
+    few_rows_together(pages)
     return pages.selectExpr("cast(page_id as long) as page_id", "url", "html").mapInArrow(
         _extracted, "page_id long, url string, text string, n_chars long")
 

@@ -26,6 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ratingfx.llm.documents import few_rows_together
 from ratingfx.llm.words import in_blocks, words_of
 from ratingfx.session import cut_lineage, self_cleaning
 
@@ -211,6 +212,7 @@ def packed(docs: DataFrame, tokenizer_path: str, length: int = SEQUENCE) -> Data
     ``docs`` has ``doc_id`` (unique) and ``text``; other columns are ignored.
     Each document ends with id 0, so a null or empty text is one piece of one
     id. Sequences have no gaps and are numbered from 0."""
+    few_rows_together(docs)
     pieces = cut_lineage(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
         _pieces(tokenizer_path, length),
         "doc_id long, piece int, start long, length long, ids_crc32 long"))

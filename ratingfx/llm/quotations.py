@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ratingfx.llm.documents import few_rows_together
 from ratingfx.llm.words import in_blocks
 from ratingfx.session import cut_lineage, self_cleaning
 
@@ -105,6 +106,7 @@ def reply_conversations(messages: DataFrame) -> DataFrame:
     replies from there, so sorting by depth puts each message after the one it
     answers. A message that quotes nothing known begins a conversation; a null
     or empty text stays as an empty message."""
+    few_rows_together(messages)
     sent = messages.select("message_id", F.coalesce(F.col("sent").cast("long"), F.lit(0)).alias("sent"), "role")
     parsed = cut_lineage(messages.select("message_id", "text").mapInArrow(
         _parsed, "message_id long, text string, written array<long>, quoted array<long>, sizes array<long>")

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratingfx.llm.documents import without
+from ratingfx.llm.documents import few_rows_together, without
 from ratingfx.llm.logistic import fit_logistic, id_remainder, labelled_sample, sigmoid
 from ratingfx.llm.words import in_blocks, words_of
 from ratingfx.session import cut_lineage, self_cleaning
@@ -240,6 +240,7 @@ def _training_features(model: ToxicityModel):
 def fit_toxicity(docs: DataFrame, labels: DataFrame, rows: int = TRAIN_DOCUMENTS) -> ToxicityModel:
     """Learns lexicon and weights from at most about ``rows`` documents
     (``doc_id``, ``text``) that ``labels`` (``doc_id``, ``toxic``) marks."""
+    few_rows_together(docs)
     sample = labelled_sample(docs, labels, "toxic", rows).select(
         "text", (F.col("label") > 0).cast("int").alias("label")).dropDuplicates(["text"])
     sample = cut_lineage(sample)
@@ -266,6 +267,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, rows: int = TRAIN_DOCUMENTS
 def toxicity_scores(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """(doc_id, score): how likely each whole text is toxic, from 0 to 1. Null
     and empty texts get the score of a text without any term."""
+    few_rows_together(docs)
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         automaton = TermAutomaton(model.terms)
         for batch in in_blocks(batches):
