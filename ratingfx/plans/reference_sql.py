@@ -180,8 +180,11 @@ SWEEP_MODELS = {
 
 
 def _sweep_sql(fixed: dict[str, str], models: dict[str, list[str]] | None = None,
-               fit: str = "train", rows: str = "test", mu: str = "mu") -> str:
+               fit: str = "train", rows: str = "test", mu: str = "mu", exact: bool = False) -> str:
+    """The sweep's rows; with ``exact`` the scores are not rounded, so that the
+    best penalty can be chosen from them."""
     grid = ", ".join(str(g) for g in GRID)
+    rmse = "sqrt(avg((pred - rating) * (pred - rating)))"
     ctes = [PREPARED_CTES, f"grid AS (SELECT CAST(unnest([{grid}]) AS DOUBLE) AS lam)"]
     if mu != "mu":
         ctes.append(f"{mu} AS (SELECT avg(rating) AS mu FROM {fit})")
@@ -193,7 +196,7 @@ def _sweep_sql(fixed: dict[str, str], models: dict[str, list[str]] | None = None
         selects.append(f"""SELECT lam, '{name}' AS model,
   CAST(count(*) FILTER (WHERE pred IS NULL) AS BIGINT) AS n_missing,
   CASE WHEN count(*) FILTER (WHERE pred IS NULL) = 0
-       THEN {_r('sqrt(avg((pred - rating) * (pred - rating)))')} END AS rmse
+       THEN {rmse if exact else _r(rmse)} END AS rmse
 FROM ({scored}) GROUP BY lam""")
     return ",\n".join(ctes) + "\n" + " UNION ALL ".join(selects)
 
@@ -423,7 +426,7 @@ LEFT JOIN f_e3 e3 ON t.genre_id IS NOT DISTINCT FROM e3.k
 LEFT JOIN f_e4 e4 ON t.release_year IS NOT DISTINCT FROM e4.k"""
 
 FIXED_LAMBDA_MODEL_SQL = PREPARED_CTES + ",\n" + _effects(["item", "user"]) + f"""
-SELECT user_id, item_id, ts, {_r('rating')} AS rating, {_r('pred')} AS prediction
+SELECT user_id, item_id, ts, {_r('rating')} AS rating, pred AS prediction
 FROM ({_predicted(["item", "user"])})"""
 
 _FINAL = PREPARED_CTES + """,
@@ -434,7 +437,7 @@ FINAL_MODEL_SQL = _FINAL + "\n" + _score(
     _predicted(["item", "user", "genre"], rows="validation", mu="dev_mu"))
 
 FINAL_PREDICTIONS_SQL = _FINAL + f"""
-SELECT user_id, item_id, ts, {_r('rating')} AS rating, {_r('pred')} AS prediction
+SELECT user_id, item_id, ts, {_r('rating')} AS rating, pred AS prediction
 FROM ({_predicted(["item", "user", "genre"], rows="validation", mu="dev_mu")})"""
 
 SINGLE_EFFECT_SCOREBOARD_SQL = _scoreboard_sql(SINGLE_MODELS)
@@ -447,7 +450,7 @@ FROM ({SINGLE_EFFECT_SCOREBOARD_SQL})"""
 LAMBDA_SWEEP_SQL = _sweep_sql({})
 LAMBDA_SWEEP_AS_WRITTEN_SQL = _sweep_sql({"year": "5.0", "age": "5.0"})
 BEST_LAMBDA_SQL = f"""
-WITH s AS ({LAMBDA_SWEEP_SQL})
+WITH s AS ({_sweep_sql({}, exact=True)})
 SELECT m.model, b.lam, b.rmse FROM (SELECT DISTINCT model FROM s) m LEFT JOIN (
   SELECT model, arg_min(lam, (rmse, lam)) AS lam, min(rmse) AS rmse
   FROM s WHERE rmse IS NOT NULL GROUP BY model) b USING (model)"""
@@ -459,7 +462,7 @@ LAMBDA_SWEEP_VALIDATION_SQL = _sweep_sql({}, fit="dev", rows="validation", mu="d
 # inner one, and the outer ``grid`` holds the one chosen penalty.
 _FINAL_DIMS = ["item", "user", "genre"]
 FINAL_MODEL_BEST_LAMBDA_SQL = PREPARED_CTES + f""",
-sweep AS ({_sweep_sql({}, models={"item_user_genre": _FINAL_DIMS})}),
+sweep AS ({_sweep_sql({}, models={"item_user_genre": _FINAL_DIMS}, exact=True)}),
 grid AS (SELECT arg_min(lam, (rmse, lam)) AS lam FROM sweep WHERE rmse IS NOT NULL),
 dev_mu AS (SELECT avg(rating) AS mu FROM dev),
 """ + _effects(_FINAL_DIMS, fit="dev", tag="fb", grid=True, mu="dev_mu") + f"""
