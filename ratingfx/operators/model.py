@@ -7,10 +7,11 @@ so the models slot into ``pyspark.ml`` pipelines."""
 from __future__ import annotations
 
 from pyspark.ml import Estimator, Model
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratingfx.operators.effects import EffectFitter, EffectTable, global_mean, predict_grid
+from ratingfx.operators.joins import fits_broadcast
 
 # Dimension label -> column of the enriched rating rows.
 DIMENSIONS = {"item": "item_id", "user": "user_id", "genre": "genre_id",
@@ -66,6 +67,26 @@ class AdditiveEffectsModel(Model):
         out = predict_grid(dataset, self.mu, {"m": self.tables}, 1, weights)
         return out.withColumnRenamed("p_m_0", self.prediction)
 
+    def save(self, path: str) -> None:
+        """Writes the model to a new folder, from which ``load`` reads it."""
+        for k, table in enumerate(self.tables):
+            table.df.write.parquet(f"{path}/effects-{k}")
+        spark = SparkSession.active()
+        spark.createDataFrame(
+            [(self.mu, self.prediction, self.weights, [t.dimension for t in self.tables],
+              [t.column for t in self.tables])],
+            "mu double, prediction string, weights array<double>, dimensions array<string>, "
+            "columns array<string>").write.parquet(f"{path}/model")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "AdditiveEffectsModel":
+        found = spark.read.parquet(f"{path}/model").first()
+        tables = []
+        for k, (dimension, column) in enumerate(zip(found["dimensions"], found["columns"])):
+            df = spark.read.parquet(f"{path}/effects-{k}")
+            tables.append(EffectTable(dimension, column, df, 1, fits_broadcast(df)))
+        return cls(found["mu"], tables, found["prediction"], found["weights"])
+
     def effects(self) -> DataFrame:
         """All effects in long form: dimension, key (BIGINT), n, effect."""
         parts = [t.df.select(F.lit(t.dimension).alias("dimension"),

@@ -8,9 +8,11 @@ then ascending md5 of the value, then the value itself."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ratingfx.session import cut_lineage
+
 
 def dense_ids(values: DataFrame, column: str, id_column: str) -> DataFrame:
     """One row per distinct ``column`` value (NULL included) with ids 1..K."""
@@ -30,3 +32,17 @@ def dense_ids(values: DataFrame, column: str, id_column: str) -> DataFrame:
         "_rank", F.row_number().over(Window.partitionBy("_bucket").orderBy("_h", column)))
     numbered = ranked.join(F.broadcast(offsets), "_bucket")
     return numbered.select(column, (F.col("_offset") + F.col("_rank")).cast("int").alias(id_column))
+
+
+def ordered_positions(rows: DataFrame, order: list[Column], name: str) -> DataFrame:
+    """``rows`` with their position (from 1) in ``order``, which has no ties.
+
+    Rows are dealt out by range, so each task ranks one stretch of the order;
+    the stretches' sizes give the positions at which they begin."""
+    dealt = cut_lineage(rows.repartitionByRange(*order).withColumn("_stretch", F.spark_partition_id()))
+    before = F.sum("_size").over(Window.orderBy("_stretch").rowsBetween(Window.unboundedPreceding, -1))
+    begins = dealt.groupBy("_stretch").agg(F.count("*").alias("_size")).select(
+        "_stretch", F.coalesce(before, F.lit(0)).alias("_begin"))
+    rank = F.row_number().over(Window.partitionBy("_stretch").orderBy(*order))
+    return dealt.withColumn("_rank", rank).join(F.broadcast(begins), "_stretch").select(
+        *rows.columns, (F.col("_begin") + F.col("_rank")).alias(name))

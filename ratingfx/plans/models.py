@@ -18,7 +18,7 @@ from ratingfx.operators.joins import keyed_join
 from ratingfx.operators.model import DIMENSIONS, AdditiveEffects, AdditiveEffectsModel
 from ratingfx.plans.common import rounded
 from ratingfx.plans.prepare import prepared
-from ratingfx.session import new_run_dir, write_table
+from ratingfx.session import new_run_dir
 
 FIXED_LAMBDA = 5.0
 KEY_COLUMNS = ["user_id", "item_id", "ts", "rating"]
@@ -191,18 +191,19 @@ def final_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def final_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-row validation predictions of the final model; the fitted effect
-    tables are written to a new folder first."""
+    """Per-row validation predictions of the final model, which is saved to a
+    new folder first."""
     sets = prepared(spark, data_dir)
     model = final_fit(spark, data_dir)
-    write_table(model.effects(), new_run_dir(spark, "final-effects"))
+    model.save(new_run_dir(spark, "final-model"))
     scored = model.transform(sets.validation_enriched)
     return scored.select(*KEY_COLUMNS, "prediction")
 
 
-def _scoreboard(spark: SparkSession, data_dir: str, models: dict[str, list[str]],
-                lam: float = 0.0) -> DataFrame:
-    """Fit every labelled model with shared stages and score them in one pass."""
+def _test_predictions(spark: SparkSession, data_dir: str, models: dict[str, list[str]],
+                      lam: float) -> tuple[DataFrame, dict[str, str], EffectFitter]:
+    """Test rows with a prediction column for every labelled model, fitted with
+    shared stages; the columns by label; and the fitter, to be released."""
     sets = prepared(spark, data_dir)
     _, mu = global_mean(sets.train)
     fitter = EffectFitter(sets.train, mu, 1, lambda d: [lam])
@@ -210,7 +211,22 @@ def _scoreboard(spark: SparkSession, data_dir: str, models: dict[str, list[str]]
     paths = {f"m{i}": fitter.path([(d, DIMENSIONS[d]) for d in models[label]])
              for i, label in enumerate(labels)}
     scored = predict_grid(sets.test, mu, paths, 1)
-    board = score_frame(scored, {label: f"p_m{i}_0" for i, label in enumerate(labels)})
+    return scored, {label: f"p_m{i}_0" for i, label in enumerate(labels)}, fitter
+
+
+def single_effect_predictions(spark: SparkSession, data_dir: str) -> tuple[DataFrame, dict[str, str]]:
+    """Test rows with the predictions of the single-effect models, and the
+    prediction columns by model."""
+    scored, columns, fitter = _test_predictions(spark, data_dir, SINGLE_EFFECT_MODELS, 0.0)
+    fitter.release()
+    return scored, columns
+
+
+def _scoreboard(spark: SparkSession, data_dir: str, models: dict[str, list[str]],
+                lam: float = 0.0) -> DataFrame:
+    """Fit every labelled model and score them all in one pass."""
+    scored, columns, fitter = _test_predictions(spark, data_dir, models, lam)
+    board = score_frame(scored, columns)
     fitter.release()
     return rounded(board.select("model", "rmse"))
 

@@ -1,4 +1,4 @@
-"""Typed readers for the four rating tables.
+"""Typed readers for the rating tables.
 
 Tables live as ``<data_dir>/<name>.parquet``. Each reader selects and casts
 exactly the declared columns, so scans read only those columns and later
@@ -14,6 +14,7 @@ from ratingfx.session import spread
 
 RATINGS_COLUMNS = {"user_id": "bigint", "item_id": "bigint", "rating": "double", "ts": "bigint"}
 MOVIES_COLUMNS = {"item_id": "bigint", "title": "string", "genres": "string"}
+USERS_COLUMNS = {"user_id": "bigint", "birth_year": "bigint", "occupation": "string"}
 LINES_COLUMNS = {"file_name": "string", "line_no": "bigint", "value": "string"}
 
 RATINGS_SCHEMA = "user_id BIGINT, item_id BIGINT, rating DOUBLE, ts BIGINT"
@@ -39,6 +40,11 @@ def read_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, data_dir, "movies", MOVIES_COLUMNS)
 
 
+def read_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raters: user_id, birth_year, occupation."""
+    return _read(spark, data_dir, "users", USERS_COLUMNS)
+
+
 def read_rating_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw rating file lines: file_name, line_no, value."""
     return spread(_read(spark, data_dir, "rating_lines", LINES_COLUMNS))
