@@ -19,8 +19,9 @@ from ratingfx.sources.tables import read_movie_lines, read_movies, read_rating_l
 
 # Effects of the final model where genres are not numbered.
 RAW_DIMENSIONS = ["item", "user", "genres"]
-# Length and penalty of the taste vectors, and the solver's turns. On rows held
-# back from train, a lower penalty overfits and a higher one leaves no vectors.
+# Length and penalty of the taste vectors, and the solver's turns. Chosen on
+# rows held back from train: 0.05 overfits, and from 0.1 on hardly any taste is
+# left. At this penalty the held-back error stays as it is without tastes.
 TASTES = 4
 TASTE_PENALTY = 0.08
 TASTE_TURNS = 8
