@@ -72,6 +72,30 @@ def test_repeated_passages(documents):
     assert repeated_passages(documents([])).count() == 0
 
 
+def test_passage_whose_source_repeats_a_phrase_of_it(documents):
+    words = made_up(84, 20).split()
+    passage, changed = " ".join(words), " ".join([*words[:20], "other", *words[21:]])
+    phrase = " ".join(words[40:47])
+    source = " ".join([phrase, made_up(60, 21), passage, made_up(30, 22)])
+    got = {(r.doc_id, r.start_word, r.end_word, r.source_start, r.source_end)
+           for r in repeated_passages(documents([source, passage, made_up(9, 23) + " " + changed])).collect()
+           if r.source_id == 0}
+    assert got == {(1, 0, 84, 67, 151), (2, 9, 93, 67, 151)}
+
+
+def test_passage_with_words_inserted_in_its_source(documents):
+    words = made_up(80, 26).split()
+    source = " ".join([*words[:40], made_up(7, 27), *words[40:]])
+    got = [(r.doc_id, r.start_word, r.end_word) for r in repeated_passages(documents([source, " ".join(words)])).collect()]
+    assert got == [(1, 0, 80)]
+
+
+def test_one_word_many_times_is_covered_whole(documents):
+    docs = documents(["so " * 60, made_up(5, 24) + " so" * 200 + " " + made_up(5, 25)])
+    covered = {k for r in repeated_passages(docs).collect() for k in range(r.start_word, r.end_word)}
+    assert covered == set(range(5, 205))
+
+
 def test_packing_is_an_exact_round_trip(documents):
     from tokenizers import Tokenizer
 
