@@ -7,7 +7,8 @@ largest sum is its core. The least density on the way from the core up to the
 body (or to the article element around it) is the threshold that the core's
 neighbours must reach to belong to the text as well. Elements that the markup
 itself declares as navigation, advertising, forms, comments and the like are
-left out beforehand."""
+left out beforehand. Classes and ids are free words, so they do not count against
+an element that holds most of the page's unlinked text."""
 
 from __future__ import annotations
 
@@ -26,8 +27,8 @@ from ratingfx.llm.words import in_blocks
 TOKEN = re.compile(
     r"<!--.*?(?:-->|$)|<(/?)([a-zA-Z][^\s/<>]*)((?:[^<>\"']++|\"[^\"]*+\"|'[^']*+'|[\"'])*+)>|<[!?/][^<>]*+>",
     re.S)
-ATTRIBUTE = re.compile(r"""\b(class|id|role|itemprop)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
-HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|/|$)|aria-hidden\s*=\s*[\"']?true|display\s*:\s*none", re.I)
+ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""")
+NOT_SHOWN = re.compile(r"display\s*:\s*none", re.I)
 
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 RAW = {tag: re.compile(rf"</{tag}\s*>", re.I) for tag in
@@ -48,6 +49,10 @@ FURNITURE_NAMES = re.compile(
     r"login|paywall|sidebars?|side|widgets?|nav|navbar|navigation|menus?|breadcrumbs?|pagination|pager|"
     r"toolbar|topbar|masthead|footer|comments?|comment-?list|respond|replies|disqus|discussion|share|sharing|"
     r"social|related|recommend\w*|teasers?|trending|popular|skip-?link|copyright|legal)(?:[\s_-]|\d|$)", re.I)
+# Names that tell what a post is about, not what the element is.
+TOPICS = re.compile(r"(?<!\S)(?:category|tag)-\S+", re.I)
+# Comments can be longer than the article.
+COMMENTS = re.compile(r"(?<!\S)(?:comments?|comment-?list|respond|replies|disqus\w*|discussion)(?!\S)", re.I)
 
 
 class Page:
@@ -56,6 +61,7 @@ class Page:
 
     def __init__(self, source: str) -> None:
         self.tags, self.parents, self.skipped = ["html"], [-1], [False]
+        self.doubtful: list[int] = []
         self.texts: list[tuple[int, int, str]] = []
         open_, block, at = [0], 0, 0
         while True:
@@ -64,6 +70,7 @@ class Page:
             if text and not self.skipped[open_[-1]]:
                 self.texts.append((open_[-1], block, text))
             if not found:
+                self._skip_doubtful()
                 return
             at, tag = found.end(), (found[2] or "").lower()
             if not tag:
@@ -102,6 +109,27 @@ class Page:
             if self.tags[open_[depth]] in within:
                 return
 
+    def _skip_doubtful(self) -> None:
+        """Leaves out the elements with names of furniture, but for those that
+        hold most of the unlinked text."""
+        if not self.doubtful:
+            return
+        n = len(self.tags)
+        sizes, linked = [0] * n, [False] * n
+        for i in range(n):
+            linked[i] = self.tags[i] == "a" or i > 0 and linked[self.parents[i]]
+        for i, _, text in self.texts:
+            sizes[i] += 0 if linked[i] else len(text.strip())
+        # Beside a marked article, however short, text without any element is a notice.
+        bare = list(sizes) if {"article", "main"} & set(self.tags) else [0] * n
+        for i in range(n - 1, 0, -1):
+            sizes[self.parents[i]] += sizes[i]
+        for i in self.doubtful:
+            self.skipped[i] = self.skipped[i] or 2 * (sizes[i] - bare[i]) <= sizes[0]
+        for i in range(1, n):
+            self.skipped[i] = self.skipped[i] or self.skipped[self.parents[i]]
+        self.texts = [t for t in self.texts if not self.skipped[t[0]]]
+
     def _is_furniture(self, open_: list[int], tag: str, attributes: str) -> bool:
         if tag in FURNITURE:
             return True
@@ -109,14 +137,17 @@ class Page:
             return not any(self.tags[i] in ("article", "main") for i in open_)
         if not attributes or tag in ("html", "body", "article", "main") and "comment" not in attributes:
             return False
-        if HIDDEN.search(attributes):
-            return True
         for name, value in ATTRIBUTE.findall(attributes):
-            value = value.strip("\"'")
-            if name.lower() == "role" and value.lower() in FURNITURE_ROLES:
+            name, value = name.lower(), value.strip("\"'")
+            if name == "hidden" or name == "aria-hidden" and value.lower() == "true":
                 return True
-            if name.lower() in ("class", "id") and tag not in HEADINGS and FURNITURE_NAMES.search(value):
+            if name == "style" and NOT_SHOWN.search(value) or name == "role" and value.lower() in FURNITURE_ROLES:
                 return True
+            if name in ("class", "id") and tag not in HEADINGS:
+                if COMMENTS.search(value):
+                    return True
+                if FURNITURE_NAMES.search(TOPICS.sub("", value)):
+                    self.doubtful.append(len(self.tags) - 1)
         return False
 
 

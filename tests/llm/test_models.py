@@ -108,6 +108,17 @@ def test_main_text():
     assert main_text("<div " * 20_000) and main_text("<b>" * 5_000 + "x") == "x"
 
 
+def test_main_text_in_elements_with_words_of_furniture():
+    article = "".join(f"<p>{'Rain fell on the hills all day. ' * 8}{k}</p>" for k in range(4))
+    expected = main_text(f"<body><div>{article}</div></body>")
+    for attributes in ('class="post type-post category-social"', 'class="side-by-side"', 'id="legal"',
+                       'title="The hidden valley"', 'data-note="aria-hidden=true"'):
+        page = f"<body><div {attributes}>{article}</div><div class='related'><p>Read on here.</p></div></body>"
+        assert main_text(page) == expected, attributes
+    for attributes in ("hidden", "class=comments", 'style="display: none"', "aria-hidden='true'"):
+        assert main_text(f"<body><div>{article}</div><div {attributes}>{article * 2}</div></body>") == expected
+
+
 def test_conversations_from_quotes(spark):
     # Made-up mails; the last two quote at one and two levels.
     messages = spark.createDataFrame([
