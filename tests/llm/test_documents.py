@@ -9,6 +9,7 @@ import zlib
 import pytest
 from pyspark.sql import functions as F
 
+from ratingfx.llm import near_duplicates
 from ratingfx.llm.components import connected_components
 from ratingfx.llm.decontamination import benchmark_overlap
 from ratingfx.llm.near_duplicates import near_duplicate_groups
@@ -44,6 +45,22 @@ def test_near_duplicates(documents):
     assert near_duplicate_groups(documents([])).count() == 0
 
 
+def test_pairs_inside_a_family_on_one_template_share_a_short_list(spark, documents):
+    template, texts = made_up(330, 30), []
+    for k in range(300):
+        common = made_up(26, 20_000 + k)  # similarity 0.80; 0.70 to all others
+        texts += [f"{template} {common} {made_up(44, seed)}" for seed in (30_000 + k, 40_000 + k)]
+    docs = documents(texts).select("doc_id", "text")
+    signatures = docs.mapInArrow(near_duplicates._signatures, "doc_id long, n_shingles long, digest_a long, "
+                                 "digest_b long, posted array<long>, sketch array<short>")
+    members = near_duplicates._shared_postings(signatures)
+    groups = spark.createDataFrame([], "doc_id long, component long, links double")
+    further = near_duplicates._further_postings(docs, members, groups)
+    lists = members.union(further.select(*members.columns)).where("n = 2").groupBy("coordinate", "value").agg(
+        F.min("doc_id").alias("a"), F.max("doc_id").alias("b"))
+    assert {(r.a, r.b) for r in lists.collect()} >= {(i, i + 1) for i in range(0, 600, 2)}
+
+
 def test_benchmark_overlap(spark, documents):
     item, short = made_up(20, 5), "Only four words here"
     texts = [made_up(30, 6) + " " + item.upper().replace(" ", ", ") + "!", "so only FOUR words here", item[:60],
