@@ -140,12 +140,24 @@ def self_cleaning(job: Callable) -> Callable:
                     _steps()[-2].extend(kept)
             return result
         finally:
-            for spark, path in _steps().pop():
-                folder = spark._jvm.org.apache.hadoop.fs.Path(path)
-                folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+            _remove(_steps().pop())
     return run
 
 
+def _remove(steps: list[tuple[SparkSession, str]]) -> None:
+    for spark, path in steps:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+def drop_earlier_steps() -> None:
+    """Removes what the running self-cleaning job wrote by ``cut_lineage``, but
+    for the last table. For loops that rewrite a large table in each turn."""
+    if _steps():
+        _remove(_steps()[-1][:-1])
+        del _steps()[-1][:-1]
+
+
 def has_at_most(df: DataFrame, max_rows: int) -> bool:
     """True when ``df`` has no more than ``max_rows`` rows.
 
