@@ -16,7 +16,6 @@ length."""
 
 from __future__ import annotations
 
-import os
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -27,83 +26,27 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ratingfx.llm.documents import few_rows_together
-from ratingfx.llm.words import in_blocks, words_of
+from ratingfx.llm.tokens import WordTokens, default_tokenizer
+from ratingfx.llm.words import in_blocks
 from ratingfx.session import cut_lineage, self_cleaning
 
 SEQUENCE = 2048
 END_ID = 0
-TOKENIZER_FILE = "word_bpe_49k.json"
 # Pieces of one length that are numbered in one task, about.
 NUMBERED_TOGETHER = 50_000
 ROUNDS = 40
 
 
-class WordIds:
-    """The ids of words seen so far, so that each distinct word is encoded
-    once. Forgets them all when there are ``MOST`` words."""
-
-    MOST = 1_000_000
-
-    def __init__(self, tokenizer) -> None:
-        self.tokenizer = tokenizer
-        self._forget()
-
-    def _forget(self) -> None:
-        self.codes = np.empty(0, np.uint64)
-        self.begins, self.sizes = np.empty(0, np.int64), np.empty(0, np.int64)
-        self.flat = np.empty(0, np.uint32)
-
-    def rows(self, codes: np.ndarray, text_of) -> np.ndarray:
-        """Where the ids of the sorted distinct ``codes`` are."""
-        if len(self.codes) > self.MOST:
-            self._forget()
-        at = np.searchsorted(self.codes, codes)
-        new = np.ones(len(codes), bool)
-        inside = at < len(self.codes)
-        new[inside] = self.codes[at[inside]] != codes[inside]
-        if not new.any():
-            return at
-        coded = [e.ids for e in self.tokenizer.encode_batch(
-            [text_of(j) for j in np.flatnonzero(new)], add_special_tokens=False)]
-        sizes = np.fromiter(map(len, coded), np.int64, len(coded))
-        flat = np.fromiter((i for ids in coded for i in ids), np.uint32, int(sizes.sum()))
-        begins = np.cumsum(sizes) - sizes + len(self.flat)
-        self.flat = np.concatenate([self.flat, flat])
-        place = at[new]
-        self.codes = np.insert(self.codes, place, codes[new])
-        self.begins = np.insert(self.begins, place, begins)
-        self.sizes = np.insert(self.sizes, place, sizes)
-        return np.searchsorted(self.codes, codes)
-
-
-def token_ids(texts: list[str | None], known: WordIds) -> Iterator[np.ndarray]:
-    """The ids of each text, without special tokens.
-
-    The tokenizer drops white space and never joins letters across it, so a
-    text's ids are those of its words, one after the other."""
-    words = words_of(texts, lower=False)
-    codes, at, which = np.unique(words.codes, return_index=True, return_inverse=True)
-    rows = known.rows(codes, lambda j: words.text_of(at[j]))
-    sizes, begins = known.sizes[rows], known.begins[rows]
-    for i in range(len(texts)):
-        own = which[words.first[i]:words.first[i + 1]]
-        n = sizes[own]
-        yield known.flat[np.arange(n.sum()) + np.repeat(begins[own] - np.cumsum(n) + n, n)]
-
-
 def _pieces(tokenizer_path: str, length: int):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        known = WordIds(Tokenizer.from_file(tokenizer_path))
+        tokens, end = WordTokens(tokenizer_path), END_ID.to_bytes(4, "little")
         for batch in in_blocks(batches):
             rows = []
-            for doc, ids in zip(batch.column(0).to_pylist(),
-                                token_ids(batch.column(1).to_pylist(), known)):
-                ids = np.append(ids, np.uint32(END_ID)).astype("<u4")
-                rows += [(doc, k, a, min(length, len(ids) - a), zlib.crc32(ids[a:a + length].tobytes()))
-                         for k, a in enumerate(range(0, len(ids), length))]
+            for doc, ids in zip(batch.column(0).to_pylist(), tokens.encode(batch.column(1).to_pylist())):
+                ids += end
+                size = len(ids) // 4
+                rows += [(doc, k, a, min(length, size - a), zlib.crc32(ids[4 * a:4 * (a + length)]))
+                         for k, a in enumerate(range(0, size, length))]
             if rows:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, t) for c, t in zip(zip(*rows), (
@@ -243,10 +186,6 @@ def packed(docs: DataFrame, tokenizer_path: str, length: int = SEQUENCE) -> Data
                "sequence_id long, offset long")
 
 
-def default_tokenizer() -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-
-
 def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All documents packed into sequences of 2048 ids."""
     return packed(spark.read.parquet(f"{sf_dir}/documents.parquet"), default_tokenizer())
