@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from ratingfx.llm.documents import few_rows_together
 from ratingfx.llm.tokens import WordTokens, default_tokenizer
 from ratingfx.llm.words import BLOCK_BYTES, in_blocks
-from ratingfx.session import new_run_dir
+from ratingfx.session import cut_lineage, new_run_dir, self_cleaning
 
 END_ID = 2
 LEVEL = 3
@@ -60,29 +60,6 @@ def _checksum(content: bytes) -> int:
     return xxhash.xxh64_intdigest(content) & 0xFFFFFFFF
 
 
-class FrameWriter:
-    """Writes one file, frame by frame."""
-
-    def __init__(self, path: str, level: int = LEVEL) -> None:
-        import zstandard
-
-        store, name = _store(path)
-        store.create_dir(name.rpartition("/")[0], recursive=True)
-        self.out = store.open_output_stream(name, compression=None)
-        self.compressor = zstandard.ZstdCompressor(level=level)
-        self.entries: list[tuple[int, int, int]] = []
-
-    def add(self, content: bytes) -> None:
-        frame = self.compressor.compress(content)
-        self.out.write(frame)
-        self.entries.append((len(frame), len(content), _checksum(content)))
-
-    def close(self) -> None:
-        table = np.array(self.entries, ENTRY).tobytes() + struct.pack(FOOTER, len(self.entries), CHECKSUMS, SEEKABLE)
-        self.out.write(struct.pack("<II", SKIPPABLE, len(table)) + table)
-        self.out.close()
-
-
 class FrameReader:
     """Reads chosen frames of one file. The last frame lists the documents."""
 
@@ -111,43 +88,77 @@ class FrameReader:
         return found
 
 
-def _writer(path: str, tokenizer_path: str, end_id: int):
+def _frames(tokenizer_path: str, end_id: int, level: int):
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        import zstandard
+
+        tokens, end = WordTokens(tokenizer_path), struct.pack("<I", end_id)
+        compressor = zstandard.ZstdCompressor(level=level)
+        for block in in_blocks(batches):
+            contents = [ids + end for ids in tokens.encode(block.column(1).to_pylist())]
+            yield pa.RecordBatch.from_arrays([
+                block.column(0), pa.array([compressor.compress(c) for c in contents], pa.binary()),
+                pa.array(map(len, contents), pa.int64()), pa.array(map(_checksum, contents), pa.int64())],
+                ["doc_id", "frame", "content", "checksum"])
+    return pack
+
+
+def _writer(path: str):
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        blocks = in_blocks(batches)
-        first = next(blocks, None)
-        if first is None:
+        import zstandard
+
+        out, docs, entries, at = None, [], [], TaskContext.get().partitionId()
+        name = f"{path}/files/{at:06d}-{uuid.uuid4().hex}.zst"
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            if out is None:
+                store, file = _store(name)
+                store.create_dir(file.rpartition("/")[0], recursive=True)
+                out = store.open_output_stream(file, compression=None)
+            frames = batch.column("frame").to_pylist()
+            out.write(b"".join(frames))
+            docs.append(batch.column("doc_id").to_numpy().astype("<i8"))
+            table = np.empty(len(frames), ENTRY)
+            table["size"] = [len(f) for f in frames]
+            table["content"], table["checksum"] = batch.column("content"), batch.column("checksum")
+            entries.append(table)
+        if out is None:
             return
-        part = TaskContext.get().partitionId()
-        name = f"{path}/files/{part:06d}-{uuid.uuid4().hex}.zst"
-        out, tokens, end = FrameWriter(name), WordTokens(tokenizer_path), struct.pack("<I", end_id)
-        docs = []
-        for block in itertools.chain([first], blocks):
-            docs.append(block.column(0).to_numpy(zero_copy_only=False).astype("<i8"))
-            for ids in tokens.encode(block.column(1).to_pylist()):
-                out.add(ids + end)
-        docs = np.concatenate(docs)
-        n_tokens = sum(content for _, content, _ in out.entries) // 4
-        out.add(docs.tobytes())
+        docs, table = np.concatenate(docs), np.concatenate(entries)
+        last = zstandard.ZstdCompressor().compress(docs.tobytes())
+        out.write(last)
+        table = table.tobytes() + struct.pack("<3I", len(last), docs.nbytes, _checksum(docs.tobytes()))
+        table += struct.pack(FOOTER, len(docs) + 1, CHECKSUMS, SEEKABLE)
+        out.write(struct.pack("<II", SKIPPABLE, len(table)) + table)
         out.close()
         yield pa.RecordBatch.from_pydict({
-            "file": [name], "part": pa.array([part], pa.int32()), "first_doc": [int(docs[0])],
-            "last_doc": [int(docs[-1])], "n_docs": [len(docs)], "n_tokens": [n_tokens]})
+            "file": [name], "part": pa.array([at], pa.int32()), "first_doc": [int(docs[0])],
+            "last_doc": [int(docs[-1])], "n_docs": [len(docs)],
+            "n_tokens": [sum(int(t["content"].sum(dtype=np.int64)) for t in entries) // 4]})
     return write
 
 
-def write_token_files(docs: DataFrame, tokenizer_path: str, path: str, end_id: int = END_ID) -> None:
+@self_cleaning
+def write_token_files(docs: DataFrame, tokenizer_path: str, path: str, end_id: int = END_ID,
+                      level: int = LEVEL) -> None:
     """Writes the ids of every text, each followed by ``end_id``, to files under
     the new folder ``path``, in ascending order of ``doc_id`` over all files.
 
     ``docs`` has ``doc_id`` and ``text``; other columns are ignored. A null or
     empty text has only the end id; rows without ``doc_id`` are left out, as
-    nobody could ask for them. Documents that share a ``doc_id`` are all kept,
-    in the order of their texts. There are as many files as Spark makes
-    partitions of the sorted texts."""
+    nobody could ask for them. Documents that share a ``doc_id`` are all kept.
+    There are as many files as Spark makes partitions of the sorted frames.
+
+    Frames are made where the texts are read, so that sorting moves only
+    compressed ids."""
     few_rows_together(docs)
-    rows = (docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-            .where("doc_id is not null").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text"))
-    rows.mapInArrow(_writer(path, tokenizer_path, end_id), INDEX).write.parquet(f"{path}/index")
+    frames = cut_lineage(
+        docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+        .where("doc_id is not null")
+        .mapInArrow(_frames(tokenizer_path, end_id, level), "doc_id long, frame binary, content long, checksum long"))
+    (frames.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "frame")
+     .mapInArrow(_writer(path), INDEX).write.parquet(f"{path}/index"))
 
 
 def _reader(wanted: list[int] | None):

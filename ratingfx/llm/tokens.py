@@ -2,27 +2,23 @@
 
 This fits tokenizers that drop white space and never join what stands on
 different sides of it: a text's ids are then those of its words, one after the
-other. An ASCII letter also never joins an ASCII digit or sign, so ``word.``
-needs only ``word`` and ``.``; apostrophes are the exception, as in ``don't``."""
+other. They must not join letters with ASCII digits or signs either, but for
+apostrophes as in ``don't``: the ids of ``word.`` are those of ``word`` and ``.``."""
 
 from __future__ import annotations
 
 import os
-import re
 from collections.abc import Iterator
 from itertools import chain
-from unicodedata import is_normalized
 
 import numpy as np
-import regex
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 
 # A text with one of these keeps its capitals until the tokenizer sees it: the
 # start of a special token, and the first bytes of marks that join a letter.
 _CASE_MATTERS = (b"<|", b"\xcc", b"\xcd")
-_ASCII_PARTS = re.compile(rb"[A-Za-z]+|[^A-Za-z]+")
-_PARTS = regex.compile(r"\p{L}+|\P{L}+")
+_SIGNS = b"0123456789!\"#$%&()*+,-./:;=?@[]_{}~"
 
 
 def default_tokenizer() -> str:
@@ -47,7 +43,7 @@ class WordTokens:
         self.ends_word = np.zeros(self.tokenizer.get_vocab_size(), bool)
         self.ends_word[[i for token, i in self.tokenizer.get_vocab().items() if suffix and token.endswith(suffix)]] = True
         self.known: dict[bytes, bytes] = {}
-        self.long: list[bytes] = []
+        self.long: set[bytes] = set()
 
     def encode(self, texts: list[str | None]) -> Iterator[bytes]:
         """The ids of each text, without special tokens; null counts as empty."""
@@ -59,43 +55,36 @@ class WordTokens:
         for own in words:
             yield b"".join(map(self.known.__getitem__, own))
         for word in self.long:
-            del self.known[word]
-        self.long = []
+            self.known.pop(word, None)
+        self.long.clear()
 
     def _learn(self, words: list[bytes]) -> None:
-        known = self.known
-        cut = [(w, self._parts(w)) for w in words if not w.isalpha()]
-        parts = {w for w in words if w.isalpha()}
-        parts.update(p for _, own in cut for p in own if p not in known)
-        known |= self._letters([p for p in parts if p.isalpha() or p.decode().isalpha()])
-        rest = [p for p in parts if p not in known]
-        for part, coded in zip(rest, self.tokenizer.encode_batch_fast(
-                [p.decode() for p in rest], add_special_tokens=False)):
-            known[part] = np.array(coded.ids, "<u4").tobytes()
-        for word, own in cut:
-            if len(own) > 1:
-                known[word] = b"".join([known[p] for p in own])
-        self.long = [w for w in parts.union(words) if len(w) > self.LONGEST]
-
-    @staticmethod
-    def _parts(word: bytes) -> list[bytes]:
-        """The word cut where letters meet digits or signs, if nothing there
-        could belong together."""
-        if b"'" in word or b"<|" in word:
-            return [word]
-        if word.isascii():
-            return _ASCII_PARTS.findall(word)
-        text = word.decode()
-        # In lower case, the capital letter here ends with a mark.
-        if "\u0130" in text or not is_normalized("NFC", text):
-            return [word]
-        return [p.encode() for p in _PARTS.findall(text)]
-
-    def _letters(self, words: list[bytes]) -> dict[bytes, bytes]:
-        """Ids of words of letters only. Many are encoded as one text, which is
-        much faster; the last id of a word tells that it ends there. Leaves out
+        known, ended = self.known, []
+        letters, others = set(), set()
+        for word in words:
+            core = word.rstrip(_SIGNS)
+            if len(word) > self.LONGEST:
+                self.long |= {word, core, word[len(core):]}
+            # In lower case, the capital letter left out here ends with a mark.
+            if core.isalpha() or core and core.decode().isalpha() and b"\xc4\xb0" not in core:
+                letters.add(core)
+                if len(core) < len(word):
+                    others.add(word[len(core):])
+                    ended.append((word, core))
+            else:
+                others.add(word)
+        self._learn_letters([w for w in letters if w not in known])
+        rest = [w for w in letters | others if w not in known]
+        for word, coded in zip(rest, self.tokenizer.encode_batch_fast(
+                [w.decode() for w in rest], add_special_tokens=False)):
+            known[word] = np.array(coded.ids, "<u4").tobytes()
+        for word, core in ended:
+            known[word] = known[core] + known[word[len(core):]]
+
+    def _learn_letters(self, words: list[bytes]) -> None:
+        """Words of letters only. Many are encoded as one text, which is much
+        faster; the last id of a word tells that it ends there. Leaves out
         groups where the tokenizer sees other words."""
-        found = {}
         groups = [words[a:a + self.TOGETHER] for a in range(0, len(words), self.TOGETHER)]
         for group, coded in zip(groups, self.tokenizer.encode_batch_fast(
                 [b" ".join(g).decode() for g in groups], add_special_tokens=False)):
@@ -103,5 +92,4 @@ class WordTokens:
             ends = (4 * (np.flatnonzero(self.ends_word[flat]) + 1)).tolist()
             if len(ends) == len(group):
                 ids = flat.tobytes()
-                found |= {w: ids[a:b] for w, a, b in zip(group, [0, *ends], ends)}
-        return found
+                self.known.update((w, ids[a:b]) for w, a, b in zip(group, [0, *ends], ends))
