@@ -22,13 +22,14 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ratingfx.functions.sums import root_mean_square, steady_mean, steady_sum
 from ratingfx.operators.joins import BROADCAST_ROWS, fits_broadcast, keyed_join
 from ratingfx.session import cut_lineage
 
 
 def global_mean(rows: DataFrame, rating: str = "rating") -> tuple[int, float | None]:
     """Row count and mean rating: the base of every effect model."""
-    r = rows.agg(F.count("*").alias("n"), F.avg(rating).alias("mu")).first()
+    r = rows.agg(F.count("*").alias("n"), steady_mean(rating).alias("mu")).first()
     return int(r["n"]), (float(r["mu"]) if r["mu"] is not None else None)
 
 
@@ -91,7 +92,7 @@ class EffectFitter:
             raise ValueError("one penalty per grid point is required")
         sums = parent.rows.groupBy(column).agg(
             F.count("*").alias("n"),
-            *[F.sum(r).alias(f"_s{g}") for g, r in enumerate(parent.residuals)])
+            *[steady_sum(r).alias(f"_s{g}") for g, r in enumerate(parent.residuals)])
         table_df = sums.select(
             column, "n",
             *[(F.col(f"_s{g}") / (F.col("n") + F.lit(lam))).alias(f"e{g}")
@@ -162,29 +163,12 @@ def predict_grid(rows: DataFrame, mu: float, models: dict[str, list[EffectTable]
     return out.select(*rows.columns, *preds)
 
 
-def score_columns(rows: DataFrame, prediction_columns: list[str], rating: str = "rating") -> dict:
-    """One aggregate pass: n, n_missing and RMSE for each prediction column."""
-    aggs = [F.count("*").alias("n")]
-    for i, c in enumerate(prediction_columns):
-        err = F.col(c) - F.col(rating)
-        aggs.append(F.count_if(F.col(c).isNull()).alias(f"m{i}"))
-        aggs.append(F.avg(err * err).alias(f"s{i}"))
-    r = rows.agg(*aggs).first()
-    out = {}
-    for i, c in enumerate(prediction_columns):
-        missing = int(r[f"m{i}"])
-        mse = r[f"s{i}"]
-        rmse = (mse ** 0.5) if (missing == 0 and mse is not None) else None
-        out[c] = (int(r["n"]), missing, rmse)
-    return out
-
-
 def rmse_summary(rows: DataFrame, prediction: str = "prediction", rating: str = "rating") -> DataFrame:
     """One row n, n_missing, rmse; rmse is NULL when any prediction is NULL."""
     err = F.col(prediction) - F.col(rating)
     agg = rows.agg(F.count("*").alias("n"),
                    F.count_if(F.col(prediction).isNull()).alias("n_missing"),
-                   F.sqrt(F.avg(err * err)).alias("_rmse"))
+                   root_mean_square(err).alias("_rmse"))
     return agg.select(
         F.col("n").cast("bigint"), F.col("n_missing").cast("bigint"),
         F.when((F.col("n_missing") == 0) & (F.col("n") > 0), F.col("_rmse")).alias("rmse"))
@@ -201,7 +185,7 @@ def score_frame(rows: DataFrame, predictions: dict[str, str], rating: str = "rat
         c = F.col(predictions[name])
         err = c - F.col(rating)
         aggs.append(F.count_if(c.isNull()).alias(f"_m{i}"))
-        aggs.append(F.sqrt(F.avg(err * err)).alias(f"_s{i}"))
+        aggs.append(root_mean_square(err).alias(f"_s{i}"))
     agg = rows.agg(*aggs)
     entries = F.array(*[
         F.struct(F.lit(name).alias(label), F.col("_n").alias("n"),

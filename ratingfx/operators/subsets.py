@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ratingfx.functions.sums import steady_sum
 from ratingfx.operators.effects import EffectTable
 from ratingfx.operators.joins import fits_broadcast, keyed_join
 from ratingfx.session import cut_lineage
@@ -27,7 +28,7 @@ def fit_subsets(rows: DataFrame, members: list[Column], mus: list[float | None],
     tables = []
     for column in columns:
         effects = cut_lineage(left.groupBy(column).agg(*[
-            (F.sum(f"_r{k}") / (F.count(f"_r{k}") + F.lit(float(lam)))).alias(f"e{k}")
+            (steady_sum(f"_r{k}") / (F.count(f"_r{k}") + F.lit(float(lam)))).alias(f"e{k}")
             for k in subsets]))
         table = EffectTable(column, column, effects, len(members), fits_broadcast(effects))
         tables.append(table)
