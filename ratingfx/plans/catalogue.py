@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratingfx.functions.columns import age_at_rating, rating_year, release_year
-from ratingfx.operators.joins import lookup_join
+from ratingfx.operators.joins import lookup_join, natural_left_join
 from ratingfx.plans.common import rounded
 from ratingfx.plans.prepare import JOINED_COLUMNS, attach_catalogue
 from ratingfx.session import new_run_dir
-from ratingfx.sources.lines import ingest_catalogue_lines, ingest_rating_lines
+from ratingfx.sources.lines import first_catalogue_rows, ingest_catalogue_lines, ingest_rating_lines
 from ratingfx.sources.tables import (read_movie_lines, read_movies, read_rating_lines,
-                                     read_ratings)
+                                     read_ratings, read_text_files, read_users)
 
 
 def ingested_rating_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,12 +32,36 @@ def ingested_catalogue_files(spark: SparkSession, data_dir: str) -> DataFrame:
                                   f"{run}/catalogue", f"{run}/quarantine")
 
 
+def load_deliveries(spark: SparkSession, rating_files: str, catalogue_files: str, folder: str) -> DataFrame:
+    """Loads delivered text files into the tables in ``folder`` and returns all
+    ratings there with file, line, and the item's title and genres.
+
+    Delivering files again, or running again after a stop, adds nothing twice.
+    Invalid lines go to quarantine tables. Where an item has several catalogue
+    lines, the first by file name and line number counts."""
+    ingest_rating_lines(read_text_files(spark, rating_files), f"{folder}/ratings", f"{folder}/invalid-ratings")
+    ingest_catalogue_lines(read_text_files(spark, catalogue_files), f"{folder}/catalogue",
+                           f"{folder}/invalid-catalogue")
+    catalogue = first_catalogue_rows(spark.read.parquet(f"{folder}/catalogue"))
+    return attach_catalogue(spark.read.parquet(f"{folder}/ratings"), catalogue).select(
+        "file_name", "line_no", *JOINED_COLUMNS)
+
+
 def attached_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rating with its catalogue title and genres (NULL when unknown)."""
     joined = attach_catalogue(read_ratings(spark, data_dir), read_movies(spark, data_dir))
     return rounded(joined.select(*JOINED_COLUMNS))
 
 
+def known_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every rating with all that the catalogue and the users' table tell. The
+    tables are matched on whatever columns they share."""
+    rows = read_ratings(spark, data_dir)
+    for table in (read_movies(spark, data_dir), read_users(spark, data_dir)):
+        rows = natural_left_join(rows, table)
+    return rows.select(*JOINED_COLUMNS, "birth_year", "occupation")
+
+
 def release_years(spark: SparkSession, data_dir: str) -> DataFrame:
     """Release year of every catalogue item, read from the end of its title."""
     movies = read_movies(spark, data_dir)

@@ -14,7 +14,7 @@ from ratingfx.plans.evaluation import rated_rows
 from ratingfx.plans.models import FIXED_LAMBDA, KEY_COLUMNS
 from ratingfx.plans.prepare import attach_catalogue, holdout_sets, prepared
 from ratingfx.session import cut_lineage, new_run_dir, write_table
-from ratingfx.sources.lines import ingest_catalogue_lines, ingest_rating_lines
+from ratingfx.sources.lines import first_catalogue_rows, ingest_catalogue_lines, ingest_rating_lines
 from ratingfx.sources.tables import read_movie_lines, read_movies, read_rating_lines, read_ratings
 
 # Effects of the final model where genres are not numbered.
@@ -117,10 +117,9 @@ def model_of_lines(rating_lines: DataFrame, movie_lines: DataFrame, folder: str)
     ingest_catalogue_lines(movie_lines, f"{folder}/catalogue", f"{folder}/invalid-catalogue")
     n_lines = parsed.count()
     ratings = spark.read.parquet(f"{folder}/ratings")
-    movies = spark.read.parquet(f"{folder}/catalogue").groupBy("item_id").agg(
-        F.min_by(F.struct("title", "genres"), F.struct("file_name", "line_no")).alias("first"))
+    movies = first_catalogue_rows(spark.read.parquet(f"{folder}/catalogue"))
     run = new_run_dir(spark, "model-of-lines")
-    sets = write_table(holdout_sets(ratings, movies.select("item_id", "first.*")), f"{run}/sets", ["part"])
+    sets = write_table(holdout_sets(ratings, movies), f"{run}/sets", ["part"])
     dev, validation = sets.where("part = 'dev'"), sets.where("part = 'validation'")
     n_dev, rmse = dev.count(), None
     if n_dev:

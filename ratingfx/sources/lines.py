@@ -7,16 +7,21 @@ inside generated code and is shared by the batch and streaming ingests.
 Ingestion writes valid rows to a table and invalid lines, with their file
 and line number, to a quarantine table. Before appending, lines whose
 (file_name, line_no) already sit in either table are dropped, so rerunning
-after a stop, or re-reading a file, never adds a line twice.
+after a stop, or re-reading a file, never adds a line twice. Lines come from a
+table or, by ``tables.read_text_files``, from the files themselves.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
 from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratingfx.functions.columns import decimal_or_null, integer_or_null, trim_space
+from ratingfx.operators.joins import lookup_join
+from ratingfx.session import cut_lineage
 
 RATING_FIELDS = 4
 LOWEST_RATING = 0.5
@@ -25,6 +30,9 @@ HIGHEST_RATING = 5.0
 PARSED_RATING_COLUMNS = ["file_name", "line_no", "user_id", "item_id", "rating", "ts", "valid"]
 PARSED_CATALOGUE_COLUMNS = ["file_name", "line_no", "item_id", "title", "genres", "valid"]
 KEY = ["file_name", "line_no"]
+# Tables of lines are parted by file name into so many folders.
+FILE_PARTS = 64
+PART = "file_part"
 # What Spark reports for a table that does not exist or has no files yet.
 NOTHING_WRITTEN = {"PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"}
 
@@ -72,41 +80,46 @@ def _catalogue_fields(lines: DataFrame) -> DataFrame:
     ).withColumn("valid", F.col("item_id").isNotNull())
 
 
-def parse_rating_files(spark: SparkSession, path: str) -> DataFrame:
-    """Typed ratings straight from delimited files (valid lines only)."""
-    from ratingfx.sources.tables import read_text_files
-    lines = read_text_files(spark, path).withColumn("line_no", F.lit(None).cast("bigint"))
-    parsed = parse_rating_lines(lines)
-    return parsed.filter("valid").select("user_id", "item_id", "rating", "ts")
-
-
-def parse_catalogue_files(spark: SparkSession, path: str) -> DataFrame:
-    """The catalogue straight from delimited files (valid lines only)."""
-    from ratingfx.sources.tables import read_text_files
-    lines = read_text_files(spark, path).withColumn("line_no", F.lit(None).cast("bigint"))
-    return parse_catalogue_lines(lines).filter("valid").select("item_id", "title", "genres")
-
-
-def _existing_keys(spark: SparkSession, paths: list[str]) -> DataFrame | None:
-    found = None
-    for path in paths:
-        try:
-            keys = spark.read.parquet(path).select(*KEY)
-        except AnalysisException as e:
-            if e.getCondition() not in NOTHING_WRITTEN:
-                raise
-            continue
-        found = keys if found is None else found.unionByName(keys)
-    return found
+def _written(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table at ``path``, or None before anything was written to it."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() not in NOTHING_WRITTEN:
+            raise
+        return None
 
 
-def _keys_of_files(spark: SparkSession, paths: list[str], parsed: DataFrame) -> DataFrame | None:
-    """Keys already written for the source files that ``parsed`` names."""
-    known = _existing_keys(spark, paths)
-    if known is None:
+def _parts(names: DataFrame) -> Column:
+    """Selects the parts of the tables that hold the files ``names``. There are
+    at most ``FILE_PARTS``; as a list they prune folders before the scan."""
+    return F.col(PART).isin([r[0] for r in names.select(PART).distinct().collect()])
+
+
+def _note_files(spark: SparkSession, names: DataFrame, ledger: str) -> DataFrame | None:
+    """Adds ``names`` to the ledger of files and returns those that it already
+    had, or None if there are none."""
+    earlier = _written(spark, ledger)
+    seen, new = None, names
+    if earlier is not None:
+        earlier = earlier.where(_parts(names)).select(PART, "file_name")
+        seen = cut_lineage(names.join(earlier, [PART, "file_name"], "left_semi"))
+        new = names.join(seen, [PART, "file_name"], "left_anti")
+        if seen.isEmpty():
+            seen = None
+    new.select("file_name", PART).write.mode("append").partitionBy(PART).parquet(ledger)
+    return seen
+
+
+def written_lines(spark: SparkSession, files: DataFrame, paths: list[str]) -> DataFrame | None:
+    """Keys of the lines of ``files`` that the tables at ``paths`` hold. Reads
+    only the parts with these files."""
+    parts = _parts(files)
+    found = [t.where(parts).select(PART, *KEY) for t in (_written(spark, p) for p in paths) if t is not None]
+    if not found:
         return None
-    files = parsed.select("file_name").distinct()
-    return known.join(files, "file_name", "left_semi").select(*KEY).distinct()
+    keys = reduce(DataFrame.unionByName, found)
+    return lookup_join(keys, files, [PART, "file_name"], how="left_semi", null_safe=False)
 
 
 def append_new_lines(parsed: DataFrame, table: str, quarantine: str,
@@ -114,15 +127,34 @@ def append_new_lines(parsed: DataFrame, table: str, quarantine: str,
     """Append valid rows to ``table`` and invalid ones to ``quarantine``,
     skipping lines already present in either (idempotent on rerun).
 
-    Rows are sorted by file and line within each task before writing, so
-    every written file covers a narrow range of source files."""
+    A ledger at ``<table>-files`` lists the files that were ever begun. It is
+    written first, so after a stop it may name a file without lines but never
+    lacks one with lines. Lines are compared with earlier ones only for files
+    in the ledger; new files, the usual case, cost no look at the history. All
+    three tables are parted by a hash of the file name, in column ``file_part``,
+    and only the parts of the files at hand are read."""
     spark = parsed.sparkSession
-    known = _keys_of_files(spark, [table, quarantine], parsed)
-    fresh = parsed if known is None else parsed.join(known, KEY, "left_anti")
-    fresh.filter("valid").select(*table_columns).sortWithinPartitions(*KEY) \
-        .write.mode("append").parquet(table)
-    fresh.filter(~F.col("valid")).select(*quarantine_columns).sortWithinPartitions(*KEY) \
-        .write.mode("append").parquet(quarantine)
+    part = F.pmod(F.hash("file_name"), F.lit(FILE_PARTS))
+    fresh = parsed.withColumn(PART, part)
+    names = cut_lineage(fresh.select(PART, "file_name").distinct())
+    seen = _note_files(spark, names, f"{table}-files")
+    known = written_lines(spark, seen, [table, quarantine]) if seen is not None else None
+    if known is not None:
+        fresh = fresh.join(known, [PART, *KEY], "left_anti")
+    for path, rows, columns in ((table, fresh.where("valid"), table_columns),
+                                (quarantine, fresh.where("not valid"), quarantine_columns)):
+        if _written(spark, path) is None:
+            # A file without rows, so that an empty table can be read too.
+            spark.createDataFrame([], rows.select(*columns).schema).write.mode("append").parquet(f"{path}/{PART}=0")
+        (rows.select(*columns, PART).sortWithinPartitions(PART, *KEY)
+         .write.mode("append").partitionBy(PART).parquet(path))
+
+
+def first_catalogue_rows(catalogue: DataFrame) -> DataFrame:
+    """item_id, title, genres of each item's first line by file name and line
+    number."""
+    first = F.min_by(F.struct("title", "genres"), F.struct("file_name", "line_no"))
+    return catalogue.groupBy("item_id").agg(first.alias("first")).select("item_id", "first.*")
 
 
 def ingest_rating_lines(lines: DataFrame, table: str, quarantine: str) -> DataFrame:

@@ -7,10 +7,11 @@ filters are pushed into the Parquet reader.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ratingfx.session import spread
+from ratingfx.operators.joins import lookup_join
+from ratingfx.session import cut_lineage, spread
 
 RATINGS_COLUMNS = {"user_id": "bigint", "item_id": "bigint", "rating": "double", "ts": "bigint"}
 MOVIES_COLUMNS = {"item_id": "bigint", "title": "string", "genres": "string"}
@@ -56,13 +57,21 @@ def read_movie_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_text_files(spark: SparkSession, path: str) -> DataFrame:
-    """Lines of delimited text files as file_name, value.
-
-    Uses the splittable text reader, so one large file is still read by many
-    tasks. Line numbers are not derived here: a per-file numbering would need
-    one task per file, which does not scale to very large files."""
-    lines = spark.read.text(path)
-    return lines.select(
-        F.regexp_extract(F.input_file_name(), r"([^/]*)$", 1).alias("file_name"),
-        F.col("value"),
-    )
+    """Lines of text files as file_name, line_no, value.
+
+    A line ends at a line feed; a carriage return before it is dropped. Large
+    files are read by many tasks, each a block. The lines of every block are
+    counted first, and a line's number is its place in its block plus the lines
+    of the blocks before. (Both passes read the same list of files, so Spark
+    deals the blocks to tasks alike.)"""
+    # Spark gives names as they stand in a URL, where a plus sign is itself.
+    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    lines = spark.read.option("lineSep", "\n").text(path).select(
+        F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_at"), name.alias("file_name"),
+        F.regexp_replace("value", r"\r\z", "").alias("value"))
+    blocks = lines.groupBy("_file", "_block").agg(F.min("_at").alias("_first"), F.count("*").alias("_n"))
+    before = F.sum("_n").over(Window.partitionBy("_file").orderBy("_block")) - F.col("_n")
+    shifts = cut_lineage(blocks.select("_file", "_block", (before - F.col("_first") + 1).alias("_shift")))
+    return lookup_join(lines, shifts, ["_file", "_block"], how="inner", null_safe=False).select(
+        "file_name", (F.col("_at") + F.col("_shift")).alias("line_no"), "value")

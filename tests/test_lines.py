@@ -1,5 +1,12 @@
-from ratingfx.sources.lines import (ingest_catalogue_lines, ingest_rating_lines,
-                                    parse_catalogue_lines, parse_rating_lines)
+import os
+import re
+
+from pyspark.sql import functions as F
+
+from ratingfx.plans.catalogue import load_deliveries
+from ratingfx.sources.lines import (FILE_PARTS, PART, ingest_catalogue_lines, ingest_rating_lines,
+                                    parse_catalogue_lines, parse_rating_lines, written_lines)
+from ratingfx.sources.tables import read_text_files
 
 LINES_SCHEMA = "file_name string, line_no bigint, value string"
 
@@ -73,3 +80,63 @@ def test_ingest_skips_lines_already_written_for_the_batch_files(spark, scratch):
     invalid = sorted((r.file_name, r.line_no) for r in spark.read.parquet(quarantine).collect())
     assert valid == [("a.dat", 1), ("a.dat", 3), ("b.dat", 1)]
     assert invalid == [("a.dat", 2)]
+
+
+def test_append_reads_only_the_parts_of_its_own_files(spark, scratch):
+    table, quarantine = f"{scratch}/t", f"{scratch}/q"
+    for n in range(12):
+        ingest_rating_lines(_lines(spark, [f"{n}::2::3::946684800", "x"], f"file-{n}.dat"), table, quarantine)
+    # A stop after the ledger was written, before any line of the file was.
+    names = spark.createDataFrame([("late.dat",)], "file_name string").withColumn(
+        PART, F.pmod(F.hash("file_name"), F.lit(FILE_PARTS)))
+    names.write.mode("append").partitionBy(PART).parquet(f"{table}-files")
+    ingest_rating_lines(_lines(spark, ["1::2::3::946684800"], "late.dat"), table, quarantine)
+    assert spark.read.parquet(table).count() == 13 and spark.read.parquet(quarantine).count() == 12
+
+    known = written_lines(spark, names.limit(0).union(names), [table, quarantine])
+    assert [tuple(r)[1:] for r in known.collect()] == [("late.dat", 1)]
+    number = names.first()[PART]
+    plan = known.select("*")._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(rf"PartitionFilters: \[[^]]*{PART}#\d+ = {number}\)", plan)) == 2
+
+
+def test_text_files_get_line_numbers_across_blocks(spark, scratch):
+    # Made-up files; small blocks, so that several tasks read each.
+    values = {"a b.dat": [f"{n}::{'y' * (n % 50)}" for n in range(3_000)], "é+1%.dat": ["", "one\rtwo", "", "end"],
+              "empty.dat": []}
+    os.makedirs(f"{scratch}/in")
+    for name, lines in values.items():
+        with open(f"{scratch}/in/{name}", "w", newline="") as out:
+            out.write("".join(f"{v}{'\r\n' if k % 2 else '\n'}" for k, v in enumerate(lines)))
+    key = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "10000")
+    try:
+        lines = read_text_files(spark, f"{scratch}/in")
+        assert lines.rdd.getNumPartitions() > 5
+        got = sorted((r.file_name, r.line_no, r.value) for r in lines.collect())
+    finally:
+        spark.conf.set(key, before)
+    assert got == sorted((name, k, v) for name, lines in values.items() for k, v in enumerate(lines, 1))
+
+
+def test_files_delivered_again_add_nothing(spark, scratch):
+    # Invented files: an invalid line, a repeated item, an item without a row.
+    os.makedirs(f"{scratch}/r")
+    os.makedirs(f"{scratch}/c")
+    with open(f"{scratch}/r/one.dat", "w") as out:
+        out.write("1::7::4::100\n\nbad\n1::9::2.5::101\n")
+    with open(f"{scratch}/c/films.dat", "w") as out:
+        out.write("m1::x::y\n7::First (1990)::Drama\n7::Second (1990)::War\n")
+    expected = [("one.dat", 1, 1, 7, 4.0, 100, "First (1990)", "Drama"), ("one.dat", 4, 1, 9, 2.5, 101, None, None)]
+
+    def delivered():
+        found = load_deliveries(spark, f"{scratch}/r", f"{scratch}/c", f"{scratch}/tables")
+        return sorted(tuple(r) for r in found.collect())
+
+    assert delivered() == expected
+    assert delivered() == expected
+    with open(f"{scratch}/r/two.dat", "w") as out:
+        out.write("3::7::1::5")
+    assert delivered() == [*expected, ("two.dat", 1, 3, 7, 1.0, 5, "First (1990)", "Drama")]
+    assert [tuple(r)[:2] for r in spark.read.parquet(f"{scratch}/tables/invalid-ratings").collect()] == [("one.dat", 3)]
