@@ -136,10 +136,13 @@ def attach_effects(rows: DataFrame, tables: list[EffectTable], names: list[str]
 
 
 def predict_grid(rows: DataFrame, mu: float, models: dict[str, list[EffectTable]],
-                 grid_size: int, weights: dict[str, list[float]] | None = None) -> DataFrame:
+                 grid_size: int, weights: dict[str, list[float]] | None = None,
+                 unknown: float | None = None) -> DataFrame:
     """Add ``p_<model>_<g>`` prediction columns for every model and grid point.
 
-    Each distinct table is joined once even when several models use it."""
+    Each distinct table is joined once even when several models use it. A value
+    that a table lacks has the effect ``unknown``; if that is None, so is the
+    prediction."""
     out = rows
     joined: dict[int, tuple[EffectTable, str]] = {}
     for tables in models.values():
@@ -158,6 +161,8 @@ def predict_grid(rows: DataFrame, mu: float, models: dict[str, list[EffectTable]
             expr: Column = F.lit(float(mu))
             for table, weight in zip(tables, w):
                 term = F.col(f"{joined[id(table)][1]}_{g}")
+                if unknown is not None:
+                    term = F.coalesce(term, F.lit(unknown))
                 expr = expr + (term if weight == 1.0 else term * F.lit(float(weight)))
             preds.append(expr.alias(f"p_{name}_{g}"))
     return out.select(*rows.columns, *preds)

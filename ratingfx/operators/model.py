@@ -1,13 +1,19 @@
 """An estimator and model pair for stacked additive effects.
 
 ``AdditiveEffects(dimensions, lam).fit(train)`` returns an
-``AdditiveEffectsModel`` whose ``transform`` adds a ``prediction`` column,
-so the models slot into ``pyspark.ml`` pipelines."""
+``AdditiveEffectsModel`` whose ``transform`` adds a ``prediction`` column.
+Both declare their settings as ``pyspark.ml`` parameters and have its readers
+and writers, so they can stand in a ``Pipeline`` and ``CrossValidator`` can
+choose the penalty."""
 
 from __future__ import annotations
 
 from pyspark.ml import Estimator, Model
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.param import Param, Params, TypeConverters
+from pyspark.ml.param.shared import HasLabelCol, HasPredictionCol
+from pyspark.ml.util import (DefaultParamsReadable, DefaultParamsReader, DefaultParamsWritable, DefaultParamsWriter,
+                             MLReadable, MLReader, MLWritable, MLWriter)
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratingfx.operators.effects import EffectFitter, EffectTable, global_mean, predict_grid
@@ -22,70 +28,70 @@ def _dims(labels: list[str]) -> list[tuple[str, str]]:
     return [(d, DIMENSIONS.get(d, d)) for d in labels]
 
 
-class AdditiveEffects(Estimator):
+class _Predicting(HasPredictionCol):
+    unknown = Param(Params._dummy(), "unknown", "effect of a value that the fitted rows lack; without it such rows "
+                    "have no prediction", TypeConverters.toFloat)
+
+    def _set_given(self, **values: float | None) -> None:
+        self._set(**{name: value for name, value in values.items() if value is not None})
+
+    def _unknown(self) -> float | None:
+        return self.getOrDefault(self.unknown) if self.isDefined(self.unknown) else None
+
+
+class AdditiveEffects(Estimator, _Predicting, HasLabelCol, DefaultParamsReadable, DefaultParamsWritable):
     """Global mean plus stacked effects of ``dimensions`` in order.
 
     ``lam`` is one penalty or a mapping from dimension to penalty; ``mu``
     fixes the base instead of taking the mean rating of the fitting rows."""
 
-    def __init__(self, dimensions: list[str], lam: float | dict = 0.0, mu: float | None = None,
-                 rating: str = "rating", prediction: str = "prediction"):
+    dimensions = Param(Params._dummy(), "dimensions", "names of the effects, in order", TypeConverters.toListString)
+    lam = Param(Params._dummy(), "lam", "penalty, or penalties by dimension")
+    mu = Param(Params._dummy(), "mu", "base of all predictions instead of the mean rating", TypeConverters.toFloat)
+
+    def __init__(self, dimensions: list[str] | None = None, lam: float | dict = 0.0, mu: float | None = None,
+                 rating: str = "rating", prediction: str = "prediction", unknown: float | None = None):
         super().__init__()
-        self.dimensions = list(dimensions)
-        self.lam = lam
-        self.mu = mu
-        self.rating = rating
-        self.prediction = prediction
+        self._set(dimensions=dimensions or [], lam=lam, labelCol=rating, predictionCol=prediction)
+        self._set_given(mu=mu, unknown=unknown)
 
     def _penalty(self, dimension: str) -> list[float]:
-        if isinstance(self.lam, dict):
-            return [float(self.lam.get(dimension, 0.0))]
-        return [float(self.lam)]
+        lam = self.getOrDefault(self.lam)
+        return [float(lam.get(dimension, 0.0) if isinstance(lam, dict) else lam)]
 
     def _fit(self, dataset: DataFrame) -> "AdditiveEffectsModel":
-        rows = dataset.filter(F.col(self.rating).isNotNull())
-        mu = self.mu if self.mu is not None else global_mean(rows, self.rating)[1]
-        fitter = EffectFitter(rows, mu, 1, self._penalty, rating=self.rating)
-        tables = fitter.path(_dims(self.dimensions))
+        rating = self.getLabelCol()
+        rows = dataset.filter(F.col(rating).isNotNull())
+        mu = self.getOrDefault(self.mu) if self.isDefined(self.mu) else global_mean(rows, rating)[1]
+        fitter = EffectFitter(rows, mu, 1, self._penalty, rating=rating)
+        tables = fitter.path(_dims(self.getOrDefault(self.dimensions)))
         fitter.release()
-        return AdditiveEffectsModel(mu, tables, self.prediction)
+        return AdditiveEffectsModel(mu, tables, self.getPredictionCol(), unknown=self._unknown())._resetUid(self.uid)
 
 
-class AdditiveEffectsModel(Model):
+class AdditiveEffectsModel(Model, _Predicting, MLWritable, MLReadable):
     """A fitted mean and effect tables; ``transform`` adds the prediction."""
 
     def __init__(self, mu: float, tables: list[EffectTable], prediction: str = "prediction",
-                 weights: list[float] | None = None):
+                 weights: list[float] | None = None, unknown: float | None = None):
         super().__init__()
         self.mu = mu
         self.tables = tables
-        self.prediction = prediction
         self.weights = weights
+        self._set(predictionCol=prediction)
+        self._set_given(unknown=unknown)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         weights = {"m": self.weights} if self.weights else None
-        out = predict_grid(dataset, self.mu, {"m": self.tables}, 1, weights)
-        return out.withColumnRenamed("p_m_0", self.prediction)
+        out = predict_grid(dataset, self.mu, {"m": self.tables}, 1, weights, self._unknown())
+        return out.withColumnRenamed("p_m_0", self.getPredictionCol())
 
-    def save(self, path: str) -> None:
-        """Writes the model to a new folder, from which ``load`` reads it."""
-        for k, table in enumerate(self.tables):
-            table.df.write.parquet(f"{path}/effects-{k}")
-        spark = SparkSession.active()
-        spark.createDataFrame(
-            [(self.mu, self.prediction, self.weights, [t.dimension for t in self.tables],
-              [t.column for t in self.tables])],
-            "mu double, prediction string, weights array<double>, dimensions array<string>, "
-            "columns array<string>").write.parquet(f"{path}/model")
+    def write(self) -> MLWriter:
+        return _ModelWriter(self)
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "AdditiveEffectsModel":
-        found = spark.read.parquet(f"{path}/model").first()
-        tables = []
-        for k, (dimension, column) in enumerate(zip(found["dimensions"], found["columns"])):
-            df = spark.read.parquet(f"{path}/effects-{k}")
-            tables.append(EffectTable(dimension, column, df, 1, fits_broadcast(df)))
-        return cls(found["mu"], tables, found["prediction"], found["weights"])
+    def read(cls) -> MLReader:
+        return _ModelReader()
 
     def effects(self) -> DataFrame:
         """All effects in long form: dimension, key (BIGINT), n, effect."""
@@ -98,3 +104,31 @@ class AdditiveEffectsModel(Model):
         for p in parts[1:]:
             out = out.unionByName(p)
         return out
+
+
+class _ModelWriter(MLWriter):
+    """Effects are saved as Parquet tables, all else as metadata."""
+
+    def __init__(self, model: AdditiveEffectsModel):
+        super().__init__()
+        self.model = model
+
+    def saveImpl(self, path: str) -> None:
+        tables = self.model.tables
+        DefaultParamsWriter.saveMetadata(self.model, path, self.sparkSession, {
+            "mu": self.model.mu, "weights": self.model.weights,
+            "effects": [[t.dimension, t.column] for t in tables]})
+        for k, table in enumerate(tables):
+            table.df.write.parquet(f"{path}/effects-{k}")
+
+
+class _ModelReader(MLReader):
+    def load(self, path: str) -> AdditiveEffectsModel:
+        found = DefaultParamsReader.loadMetadata(path, self.sparkSession)
+        tables = []
+        for k, (dimension, column) in enumerate(found["effects"]):
+            df = self.sparkSession.read.parquet(f"{path}/effects-{k}")
+            tables.append(EffectTable(dimension, column, df, 1, fits_broadcast(df)))
+        model = AdditiveEffectsModel(found["mu"], tables, weights=found["weights"])
+        DefaultParamsReader.getAndSetParams(model, found)
+        return model._resetUid(found["uid"])

@@ -18,7 +18,7 @@ from ratingfx.operators.joins import keyed_join
 from ratingfx.operators.model import DIMENSIONS, AdditiveEffects, AdditiveEffectsModel
 from ratingfx.plans.common import rounded
 from ratingfx.plans.prepare import prepared
-from ratingfx.session import new_run_dir
+from ratingfx.session import new_run_dir, write_table
 
 FIXED_LAMBDA = 5.0
 KEY_COLUMNS = ["user_id", "item_id", "ts", "rating"]
@@ -166,15 +166,14 @@ def test_row_effects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fixed_lambda_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-row test predictions of mean plus item and user effects at λ = 5."""
+    """Per-row test predictions of mean plus item and user effects at λ = 5.
+    They are written next to a report of n, n_missing and RMSE."""
     sets = prepared(spark, data_dir)
+    folder = new_run_dir(spark, "fixed-penalty")
     model = AdditiveEffects(["item", "user"], FIXED_LAMBDA).fit(sets.train)
-    return model.transform(sets.test).select(*KEY_COLUMNS, "prediction")
-
-
-def fixed_lambda_score(spark: SparkSession, data_dir: str) -> DataFrame:
-    """n, n_missing and RMSE over test of the λ = 5 item and user model."""
-    return penalised_user_model(spark, data_dir)
+    scored = write_table(model.transform(sets.test).select(*KEY_COLUMNS, "prediction"), f"{folder}/predictions")
+    write_table(rmse_summary(scored), f"{folder}/report")
+    return scored
 
 
 def final_fit(spark: SparkSession, data_dir: str) -> AdditiveEffectsModel:

@@ -101,7 +101,7 @@ def test_saved_model_predicts_the_same(spark, table, scratch):
     rows = table.where("rating > 0 and not isnan(rating)")
     model = AdditiveEffects(["item", "user"], 5.0).fit(rows)
     model.save(f"{scratch}/model")
-    again = AdditiveEffectsModel.load(spark, f"{scratch}/model")
+    again = AdditiveEffectsModel.load(f"{scratch}/model")
     assert sorted(again.transform(rows).collect()) == sorted(model.transform(rows).collect())
 
 
