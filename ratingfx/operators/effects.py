@@ -16,15 +16,14 @@ dimensions share its tables (see ``EffectFitter``).
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratingfx.functions.sums import root_mean_square, steady_mean, steady_sum
 from ratingfx.operators.joins import BROADCAST_ROWS, fits_broadcast, keyed_join
-from ratingfx.session import cut_lineage
+from ratingfx.session import cut_lineage, in_buckets
 
 
 def global_mean(rows: DataFrame, rating: str = "rating") -> tuple[int, float | None]:
@@ -46,82 +45,86 @@ class EffectTable:
         return f"e{g}"
 
 
-@dataclass
-class _Node:
-    table: EffectTable | None
-    rows: DataFrame
-    residuals: list[str]
-    persisted: list[DataFrame] = field(default_factory=list)
-
-
 class EffectFitter:
-    """Fits stacked effect tables on ``rows`` for a grid of penalties.
+    """Fits stacked effect tables on ``rows`` for a grid of penalties. ``rows``
+    should have no columns but the rating and the effects' keys.
 
     ``penalties(dimension)`` returns the list of λ per grid point for that
     dimension's stage, so a stage can follow the grid or stay fixed. Tables
     are memoised by the dimension path, so fitting ``item, user, genre`` and
     ``item, user, age`` computes the item and user stages once.
+
+    What earlier effects leave is summed by value. Small effect tables are sent
+    to every task, so one pass over the rows subtracts them all. A table too
+    large for that is summed apart, over rows stored in buckets of its key:
+    they meet its effects where they lie, whatever the number of penalties, and
+    its share is subtracted from the sums. So rows are never shuffled or kept
+    with a column per penalty.
     """
 
     def __init__(self, rows: DataFrame, mu: float, grid_size: int, penalties,
                  rating: str = "rating", broadcast_rows: int = BROADCAST_ROWS):
+        self.rows = rows
         self.mu = float(mu)
         self.grid_size = int(grid_size)
         self.penalties = penalties
         self.rating = rating
         self.broadcast_rows = broadcast_rows
-        base = rows.withColumns({
-            f"_r{g}": F.col(rating) - F.lit(self.mu) for g in range(self.grid_size)})
-        self._nodes: dict[tuple, _Node] = {
-            (): _Node(None, base, [f"_r{g}" for g in range(self.grid_size)])}
+        self._tables: dict[tuple, EffectTable] = {}
+        self._buckets: dict[str, DataFrame] = {}
 
     def path(self, dims: list[tuple[str, str]]) -> list[EffectTable]:
         """Tables for ``dims`` = [(dimension label, column), ...] in order."""
-        tables = []
+        tables: list[EffectTable] = []
         for k in range(1, len(dims) + 1):
-            tables.append(self._node(tuple(dims[:k])).table)
+            key = tuple(dims[:k])
+            if key not in self._tables:
+                self._tables[key] = self._fit(*dims[k - 1], tables)
+            tables = [*tables, self._tables[key]]
         return tables
 
-    def _node(self, key: tuple) -> _Node:
-        if key in self._nodes:
-            return self._nodes[key]
-        parent = self._node(key[:-1])
-        dimension, column = key[-1]
+    def _fit(self, dimension: str, column: str, earlier: list[EffectTable]) -> EffectTable:
         lams = [float(x) for x in self.penalties(dimension)]
         if len(lams) != self.grid_size:
             raise ValueError("one penalty per grid point is required")
-        sums = parent.rows.groupBy(column).agg(
-            F.count("*").alias("n"),
-            *[steady_sum(r).alias(f"_s{g}") for g, r in enumerate(parent.residuals)])
-        table_df = sums.select(
-            column, "n",
-            *[(F.col(f"_s{g}") / (F.col("n") + F.lit(lam))).alias(f"e{g}")
-              for g, lam in enumerate(lams)])
-        table_df = cut_lineage(table_df)
-        small = fits_broadcast(table_df, self.broadcast_rows)
-        table = EffectTable(dimension, column, table_df, self.grid_size, small)
-
-        joined = keyed_join(parent.rows, table_df.drop("n"), [column], how="left",
-                            broadcast=small)
-        residuals = [f"_r{g}" for g in range(self.grid_size)]
-        kept = [c for c in parent.rows.columns if c not in parent.residuals]
-        rows = joined.select(*kept, *[
-            (F.col(parent.residuals[g]) - F.col(f"e{g}")).alias(f"_r{g}")
-            for g in range(self.grid_size)])
-        persisted = []
-        if not small:
-            # A shuffle join with a table that grows with the data: keep the
-            # joined rows so later stages do not repeat the shuffle.
-            rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
-            persisted.append(rows)
-        node = _Node(table, rows, residuals, persisted)
-        self._nodes[key] = node
-        return node
-
-    def release(self) -> None:
-        for node in self._nodes.values():
-            for df in node.persisted:
-                df.unpersist()
+        sums = self._left(column, [t for t in earlier if t.small])
+        for table in earlier:
+            if not table.small:
+                sums = self._subtracted(sums, column, table)
+        effects = cut_lineage(sums.select(
+            column, "n", *[(F.col(f"_s{g}") / (F.col("n") + F.lit(lam))).alias(f"e{g}")
+                           for g, lam in enumerate(lams)]))
+        return EffectTable(dimension, column, effects, self.grid_size,
+                           fits_broadcast(effects, self.broadcast_rows))
+
+    def _left(self, column: str, tables: list[EffectTable]) -> DataFrame:
+        """Per value of ``column``: rows and what the mean and ``tables`` leave."""
+        grid = range(self.grid_size)
+        left = [F.col(self.rating) - F.lit(self.mu)] * self.grid_size
+        rows = self.rows
+        for k, table in enumerate(tables):
+            effects = table.df.select(table.column, *[F.col(f"e{g}").alias(f"_t{k}_{g}") for g in grid])
+            rows = keyed_join(rows, effects, [table.column], broadcast=True)
+            left = [left[g] - F.col(f"_t{k}_{g}") for g in grid]
+        return rows.groupBy(column).agg(
+            F.count("*").alias("n"), *[steady_sum(left[g]).alias(f"_s{g}") for g in grid])
+
+    def _subtracted(self, sums: DataFrame, column: str, table: EffectTable) -> DataFrame:
+        """``sums`` less the effects of a large ``table``."""
+        grid = range(self.grid_size)
+        joined = self._shares(column, table).groupBy(column).agg(
+            *[steady_sum(f"e{g}").alias(f"_x{g}") for g in grid])
+        return keyed_join(sums, joined, [column]).select(
+            column, "n", *[(F.col(f"_s{g}") - F.col(f"_x{g}")).alias(f"_s{g}") for g in grid])
+
+    def _shares(self, column: str, table: EffectTable) -> DataFrame:
+        """Every row's value of ``column`` and effects of ``table``. (Spark uses
+        buckets only for plain equality, so that is taken if no key is null.)"""
+        if table.column not in self._buckets:
+            self._buckets[table.column] = in_buckets(self.rows.drop(self.rating), table.column)
+        rows = self._buckets[table.column].select(column, table.column)
+        nulls = not table.df.where(F.col(table.column).isNull()).isEmpty()
+        return keyed_join(rows, table.df.drop("n"), [table.column], how="inner", null_safe=nulls)
 
 
 def attach_effects(rows: DataFrame, tables: list[EffectTable], names: list[str] | None = None,

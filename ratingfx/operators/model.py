@@ -8,6 +8,8 @@ choose the penalty."""
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.ml import Estimator, Model
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasLabelCol, HasPredictionCol
@@ -24,10 +26,15 @@ DIMENSIONS = {"item": "item_id", "user": "user_id", "genre": "genre_id",
               "year": "release_year", "age": "age"}
 
 
-def _dims(labels: list[str]) -> list[tuple[str, str]]:
+def model_dimensions(labels: list[str]) -> list[tuple[str, str]]:
     return [(d, DIMENSIONS.get(d, d)) for d in labels]
 
 
+def effect_columns(models: Iterable[list[tuple[str, str]]]) -> list[str]:
+    """The columns that ``models`` have effects of, each once."""
+    return list(dict.fromkeys(column for dims in models for _, column in dims))
+
+
 class _Predicting(HasPredictionCol):
     unknown = Param(Params._dummy(), "unknown", "effect of a value that the fitted rows lack; without it such rows "
                     "have no prediction", TypeConverters.toFloat)
@@ -63,9 +70,8 @@ class AdditiveEffects(Estimator, _Predicting, HasLabelCol, DefaultParamsReadable
         rating = self.getLabelCol()
         rows = dataset.filter(F.col(rating).isNotNull())
         mu = self.getOrDefault(self.mu) if self.isDefined(self.mu) else global_mean(rows, rating)[1]
-        fitter = EffectFitter(rows, mu, 1, self._penalty, rating=rating)
-        tables = fitter.path(_dims(self.getOrDefault(self.dimensions)))
-        fitter.release()
+        dims = model_dimensions(self.getOrDefault(self.dimensions))
+        tables = EffectFitter(rows.select(rating, *effect_columns([dims])), mu, 1, self._penalty, rating=rating).path(dims)
         return AdditiveEffectsModel(mu, tables, self.getPredictionCol(), unknown=self._unknown())._resetUid(self.uid)
 
 

@@ -8,8 +8,7 @@ out exactly ceil(n * p) rows: the first in ascending order of
 interchangeable, so the result is a multiset that does not depend on
 partitioning or row order.
 
-Plan, in four passes over the input (the last three over the hashed rows,
-persisted once) and without sorting a stratum in one task:
+Plan, in four passes over the input and without sorting a stratum in one task:
 
 1. One aggregate gives the quantile breaks and the row count.
 2. Rows are counted per (stratum, hash bucket), the bucket being the top
@@ -32,13 +31,12 @@ import math
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratingfx.functions.columns import split_hash
 from ratingfx.operators.joins import fits_broadcast, keyed_join
-from ratingfx.session import cut_lineage, shared_dir, spread
+from ratingfx.session import cut_lineage, spread
 
 QUANTILES = [0.0, 0.25, 0.5, 0.75, 1.0]
 # Expected rows per hash bucket; the boundary ranking works on about this many.
@@ -95,7 +93,7 @@ def _by_stratum(values: dict[int, object], default) -> Column:
 def stratified_holdout(df: DataFrame, p: float = 0.1, seed: int = 1, rating: str = "rating",
                        breaks: list[float] | None = None, user: str = "user_id",
                        item: str = "item_id", ts: str = "ts") -> DataFrame:
-    """Flag an exact, stratified, seeded hold-out.
+    """Flag an exact, stratified, seeded hold-out of a share ``p``.
 
     Returns the non-null, non-NaN rating rows of ``df`` with every input
     column plus ``stratum`` (INT) and ``held_out`` (BOOLEAN), written once
@@ -103,8 +101,7 @@ def stratified_holdout(df: DataFrame, p: float = 0.1, seed: int = 1, rating: str
     p = float(p)
     if not 0.0 <= p <= 1.0:
         raise ValueError("p must lie in [0, 1]")
-    columns = list(df.columns)
-    clean = spread(df.filter(F.col(rating).isNotNull() & ~F.isnan(F.col(rating))))
+    clean = _dealt_out(df.filter(F.col(rating).isNotNull() & ~F.isnan(F.col(rating))))
     if breaks is None:
         breaks, n = rating_breaks(clean, rating)
     else:
@@ -113,18 +110,40 @@ def stratified_holdout(df: DataFrame, p: float = 0.1, seed: int = 1, rating: str
         return clean.withColumn("stratum", F.lit(None).cast("int")) \
             .withColumn("held_out", F.lit(None).cast("boolean"))
 
-    bits = _bucket_bits(n)
     h = split_hash(seed, user=user, item=item, ts=ts, rating=rating)
+    return _first_of_strata(clean, n, stratum_column(breaks, rating), h, F.ceil(F.col("_n") * F.lit(p)))
+
+
+def _dealt_out(rows: DataFrame) -> DataFrame:
+    """Rows in enough partitions for all cores. Those of a few files are dealt
+    out once, not in each pass."""
+    dealt = spread(rows)
+    return rows if dealt is rows else cut_lineage(dealt)
+
+
+def sample_exactly(rows: DataFrame, n: int, seed: int) -> DataFrame:
+    """``n`` rows, or all if there are fewer: the first by ``split_hash``.
+
+    Only counts decide where the sample ends, so ``n`` may be very large. The
+    same rows and seed give the same sample on any cluster."""
+    total = rows.count()
+    if n >= total:
+        return rows
+    flags = _first_of_strata(rows, total, F.lit(0), split_hash(seed), F.least(F.col("_n"), F.lit(n)))
+    return flags.where("held_out").select(*rows.columns)
+
+
+def _first_of_strata(clean: DataFrame, n: int, stratum: Column, h: Column, quota: Column) -> DataFrame:
+    """Flags the first ``quota`` rows of each stratum in the order of ``h``.
+    ``quota`` is an expression of the stratum's row count, ``_n``."""
+    columns = clean.columns
+    bits = _bucket_bits(n)
     prefix = F.conv(F.substring(h, 1, PREFIX_HEX), 16, 10).cast("bigint")
-    # Hash every row once to find its bucket; the next passes reuse the
-    # persisted rows (they spill to disk when memory is short and are
-    # recomputed from the lineage if an executor is lost). The full hash is
-    # not kept: only boundary rows need it, and they compute it again.
-    keyed = (clean.withColumn("_stratum", stratum_column(breaks, rating))
-             .withColumn("_bucket", F.shiftright(prefix, 4 * PREFIX_HEX - bits))
-             .persist(StorageLevel.MEMORY_AND_DISK))
-
-    quotas = _boundary_quotas(keyed, p)
+    # Every pass hashes the rows again, which is cheaper than keeping them all.
+    keyed = (clean.withColumn("_stratum", stratum)
+             .withColumn("_bucket", F.shiftright(prefix, 4 * PREFIX_HEX - bits)))
+
+    quotas = _boundary_quotas(keyed, quota)
     boundary = {q.stratum: q.bucket for q in quotas}
     # Rows outside the boundary buckets are decided by their bucket alone.
     before = F.col("_bucket") < _by_stratum(boundary, -1)
@@ -147,7 +166,7 @@ def stratified_holdout(df: DataFrame, p: float = 0.1, seed: int = 1, rating: str
         flagged = keyed.withColumn("held_out", before)
     out = flagged.select(*columns, F.col("_stratum").alias("stratum"), "held_out")
 
-    spark = df.sparkSession
+    spark = clean.sparkSession
     schema = out.schema
     for row in split_groups:
         copies, take = int(row["_copies"]), int(row["_take"])
@@ -157,23 +176,18 @@ def stratified_holdout(df: DataFrame, p: float = 0.1, seed: int = 1, rating: str
             *values, F.lit(int(row["_stratum"])).alias("stratum"),
             (F.col("id") < take).alias("held_out"))
         out = out.unionByName(regenerated)
-    # Write the flags once, then release the hashed rows.
-    out = cut_lineage(out)
-    if not shared_dir(spark):
-        out.count()
-    keyed.unpersist()
-    return out
+    return cut_lineage(out)
 
 
-def _boundary_quotas(keyed: DataFrame, p: float) -> list[Quota]:
-    """Per stratum, the bucket in which the quota ceil(n * p) is reached and
-    how many rows of it are still needed. Works on the bounded histogram."""
+def _boundary_quotas(keyed: DataFrame, quota: Column) -> list[Quota]:
+    """Per stratum, the bucket in which the quota is reached and how many rows
+    of it are still needed. Works on the bounded histogram."""
     hist = keyed.groupBy("_stratum", "_bucket").agg(F.count("*").alias("_cnt"))
     ordered = Window.partitionBy("_stratum").orderBy("_bucket")
     hist = (hist.withColumn("_cum", F.sum("_cnt").over(
                 ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
             .withColumn("_n", F.sum("_cnt").over(Window.partitionBy("_stratum")))
-            .withColumn("_k", F.ceil(F.col("_n") * F.lit(p))))
+            .withColumn("_k", quota))
     edge = hist.filter((F.col("_k") > 0) & (F.col("_cum") - F.col("_cnt") < F.col("_k"))
                        & (F.col("_cum") >= F.col("_k")))
     rows = edge.select("_stratum", "_bucket",

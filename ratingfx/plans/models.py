@@ -15,12 +15,15 @@ from pyspark.sql import functions as F
 from ratingfx.operators.effects import (EffectFitter, global_mean, predict_grid, rmse_summary,
                                         score_frame)
 from ratingfx.operators.joins import keyed_join
-from ratingfx.operators.model import DIMENSIONS, AdditiveEffects, AdditiveEffectsModel
+from ratingfx.operators.model import AdditiveEffects, AdditiveEffectsModel, effect_columns, model_dimensions
+from ratingfx.operators.split import sample_exactly
 from ratingfx.plans.common import rounded
-from ratingfx.plans.prepare import prepared
+from ratingfx.plans.prepare import prepared, train_test
 from ratingfx.session import new_run_dir, write_table
 
 FIXED_LAMBDA = 5.0
+# Seed of the sample that a trial run takes.
+TRIAL_SEED = 3
 KEY_COLUMNS = ["user_id", "item_id", "ts", "rating"]
 
 # Report labels of the single-effect models and their dimensions.
@@ -199,34 +202,29 @@ def final_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select(*KEY_COLUMNS, "prediction")
 
 
-def _test_predictions(spark: SparkSession, data_dir: str, models: dict[str, list[str]],
-                      lam: float) -> tuple[DataFrame, dict[str, str], EffectFitter]:
+def _predictions(train: DataFrame, test: DataFrame, models: dict[str, list[str]],
+                 lam: float) -> tuple[DataFrame, dict[str, str]]:
     """Test rows with a prediction column for every labelled model, fitted with
-    shared stages; the columns by label; and the fitter, to be released."""
-    sets = prepared(spark, data_dir)
-    _, mu = global_mean(sets.train)
-    fitter = EffectFitter(sets.train, mu, 1, lambda d: [lam])
-    labels = list(models)
-    paths = {f"m{i}": fitter.path([(d, DIMENSIONS[d]) for d in models[label]])
-             for i, label in enumerate(labels)}
-    scored = predict_grid(sets.test, mu, paths, 1)
-    return scored, {label: f"p_m{i}_0" for i, label in enumerate(labels)}, fitter
+    shared stages, and the columns by label."""
+    _, mu = global_mean(train)
+    dims = [model_dimensions(names) for names in models.values()]
+    fitter = EffectFitter(train.select("rating", *effect_columns(dims)), mu, 1, lambda d: [lam])
+    scored = predict_grid(test, mu, {f"m{i}": fitter.path(d) for i, d in enumerate(dims)}, 1)
+    return scored, {label: f"p_m{i}_0" for i, label in enumerate(models)}
 
 
 def single_effect_predictions(spark: SparkSession, data_dir: str) -> tuple[DataFrame, dict[str, str]]:
     """Test rows with the predictions of the single-effect models, and the
     prediction columns by model."""
-    scored, columns, fitter = _test_predictions(spark, data_dir, SINGLE_EFFECT_MODELS, 0.0)
-    fitter.release()
-    return scored, columns
+    sets = prepared(spark, data_dir)
+    return _predictions(sets.train, sets.test, SINGLE_EFFECT_MODELS, 0.0)
 
 
 def _scoreboard(spark: SparkSession, data_dir: str, models: dict[str, list[str]],
                 lam: float = 0.0) -> DataFrame:
     """Fit every labelled model and score them all in one pass."""
-    scored, columns, fitter = _test_predictions(spark, data_dir, models, lam)
-    board = score_frame(scored, columns)
-    fitter.release()
+    sets = prepared(spark, data_dir)
+    board = score_frame(*_predictions(sets.train, sets.test, models, lam))
     return rounded(board.select("model", "rmse"))
 
 
@@ -240,6 +238,30 @@ def stacked_effect_scoreboard(spark: SparkSession, data_dir: str) -> DataFrame:
     return _scoreboard(spark, data_dir, STACKED_MODELS)
 
 
+def trial_scores(dev: DataFrame, folder: str, n: int = 1000) -> DataFrame:
+    """All unpenalised models tried on ``n`` rows of enriched dev: model,
+    n_train, n_test, n_missing, rmse.
+
+    The sample is split into train and test like dev itself, and both are
+    written to ``folder``. Predictions are missing for films or users that the
+    small train set lacks."""
+    sets = write_table(train_test(sample_exactly(dev, n, TRIAL_SEED)), f"{folder}/sets", ["part"])
+    train, test = (sets.where(F.col("part") == part).drop("part") for part in ("train", "test"))
+    n_train = train.count()
+    models = SINGLE_EFFECT_MODELS | STACKED_MODELS
+    if not n_train:
+        return dev.sparkSession.createDataFrame(
+            [(model, 0, 0, 0, None) for model in models],
+            "model string, n_train bigint, n_test bigint, n_missing bigint, rmse double")
+    return score_frame(*_predictions(train, test, models, 0.0)).select(
+        "model", F.lit(n_train).cast("bigint").alias("n_train"), F.col("n").alias("n_test"), "n_missing", "rmse")
+
+
+def trial_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The models' errors on a thousand rows, before running them on all."""
+    return trial_scores(prepared(spark, data_dir).dev_enriched, new_run_dir(spark, "trial"))
+
+
 def ranked_single_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Single-effect models from best to worst test RMSE (six rows)."""
     board = single_effect_scoreboard(spark, data_dir)

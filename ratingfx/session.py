@@ -93,7 +93,8 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return df.sparkSession.read.parquet(path).select(*df.columns)
+    # With its schema, a table can be read even if no row was written.
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
@@ -111,6 +112,20 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
+def in_buckets(df: DataFrame, column: str) -> DataFrame:
+    """Writes ``df`` in as many buckets by ``column`` as Spark makes partitions
+    in a shuffle. Joins and groupings by that column then need no shuffle."""
+    spark = df.sparkSession
+    path, name = new_run_dir(spark, "buckets"), f"buckets_{uuid.uuid4().hex}"
+    if _steps():
+        _steps()[-1].append((spark, path))
+    df.write.bucketBy(int(spark.conf.get("spark.sql.shuffle.partitions")), column).option("path", path).saveAsTable(name)
+    table = spark.table(name)
+    # The files stay; the catalogue was only needed to learn of the buckets.
+    spark.sql(f"DROP TABLE {name}")
+    return table
+
+
 _running = threading.local()
 
 

@@ -145,7 +145,7 @@ def append_new_lines(parsed: DataFrame, table: str, quarantine: str,
                                 (quarantine, fresh.where("not valid"), quarantine_columns)):
         if _written(spark, path) is None:
             # A file without rows, so that an empty table can be read too.
-            spark.createDataFrame([], rows.select(*columns).schema).write.mode("append").parquet(f"{path}/{PART}=0")
+            rows.select(*columns).limit(0).write.mode("append").parquet(f"{path}/{PART}=0")
         (rows.select(*columns, PART).sortWithinPartitions(PART, *KEY)
          .write.mode("append").partitionBy(PART).parquet(path))
 

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ratingfx.operators.backfit import backfit_item_user
-from ratingfx.operators.effects import global_mean, rmse_summary
+from ratingfx.operators.effects import EffectFitter, global_mean, rmse_summary
 from ratingfx.operators.model import AdditiveEffects, AdditiveEffectsModel
 from ratingfx.plans.prepare import enrich, genre_dictionary
 from ratingfx.plans.tuning import joint_versus_stacked, refit_at_best_lambda, sweep
@@ -224,3 +224,35 @@ def test_final_predictions_can_be_called_twice(spark, data_root):
     small = os.path.join(data_root, "sf0.001")
     first, second = final_predictions(spark, small), final_predictions(spark, small)
     assert first.count() == second.count() > 0
+
+
+def test_effect_tables_too_large_to_send_give_the_same_effects(spark):
+    import random
+
+    draw = random.Random(2)
+    rows = [(draw.randrange(60), draw.choice([*range(40), None]), draw.randrange(5), draw.randrange(1, 11) / 2)
+            for _ in range(2_000)]
+    table = spark.createDataFrame(rows, "user_id long, item_id long, genre_id int, rating double")
+    dims, found = [("user", "user_id"), ("item", "item_id"), ("genre", "genre_id")], []
+    for most in (10 ** 6, 20, 1):
+        tables = EffectFitter(table, 3.0, 2, lambda d: [0.0, 5.0], broadcast_rows=most).path(dims)
+        assert [t.small for t in tables] == [most > 60, most > 60, most > 1]
+        found.append([sorted(t.df.collect(), key=str) for t in tables])
+    for other in found[1:]:
+        for a, b in zip(sum(found[0], []), sum(other, [])):
+            assert a[:2] == b[:2] and a[2:] == pytest.approx(b[2:], abs=1e-9)
+
+
+def test_rows_in_buckets_are_not_shuffled_to_meet_a_large_effect_table(spark):
+    rows = spark.range(5_000).selectExpr("id % 700 user_id", "id % 90 item_id", "id % 5 + 1.0D rating")
+    fitter = EffectFitter(rows, 3.0, 1, lambda d: [5.0], broadcast_rows=1)
+    (users,) = fitter.path([("user", "user_id")])
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = fitter._shares("item_id", users)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "SortMergeJoin" in plan and "Bucketed: true" in plan
+    # Only the effects are dealt out anew.
+    assert plan.count("Exchange hashpartitioning") == 1

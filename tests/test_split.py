@@ -8,7 +8,9 @@ import pytest
 
 from ratingfx.operators import split as split_module
 from ratingfx.operators.numbering import dense_ids
-from ratingfx.operators.split import stratified_holdout
+from ratingfx.operators.split import sample_exactly, stratified_holdout
+from ratingfx.plans.models import single_effect_scoreboard, stacked_effect_scoreboard, trial_scores
+from ratingfx.plans.prepare import prepared
 
 SCHEMA = "user_id bigint, item_id bigint, rating double, ts bigint"
 
@@ -108,3 +110,29 @@ def test_warm_and_cold_rows_partition_the_rows(spark):
     names = spark.createDataFrame([(10, "a"), (20, None)], "item_id bigint, name string")
     joined = natural_left_join(rows, names)
     assert joined.count() == 4 and joined.filter("name = 'a'").count() == 1
+
+
+def test_sample_takes_exactly_n_rows(spark):
+    # Made-up ratings; one row occurs 300 times and lies across the sample's end for some n.
+    rows = [(u, u % 7, 3.0, u) for u in range(500)] + [(1, 1, 4.0, None)] * 300
+    table = spark.createDataFrame(rows, "user_id long, item_id long, rating double, ts long")
+    digest = lambda r: hashlib.md5(f"5:{r[0]}:{r[1]}:{'' if r[3] is None else r[3]}:{round(1000 * r[2])}".encode()).hexdigest()
+    ordered = sorted(rows, key=digest)
+    for n in (0, 1, 250, 500, 799, 800, 5_000):
+        got = [tuple(r) for r in sample_exactly(table.repartition(3), n, 5).collect()]
+        assert sorted(got, key=digest) == ordered[:n]
+    assert sample_exactly(table.limit(0), 10, 5).count() == 0
+
+
+def test_trial_on_all_rows_equals_the_usual_scores(spark, scratch, data_root):
+    sets = prepared(spark, f"{data_root}/sf0.001")
+    whole = {r.model: r for r in trial_scores(sets.dev_enriched, f"{scratch}/whole", 10 ** 9).collect()}
+    usual = {r.model: r.rmse for board in (single_effect_scoreboard, stacked_effect_scoreboard)
+             for r in board(spark, f"{data_root}/sf0.001").collect()}
+    assert {m: round(r.rmse, 5) for m, r in whole.items()} == {m: round(e, 5) for m, e in usual.items()}
+    assert {(r.n_train, r.n_test) for r in whole.values()} == {(sets.train.count(), sets.test.count())}
+    small = trial_scores(sets.dev_enriched, f"{scratch}/small", 1000).collect()
+    assert len(small) == 10 and all((r.rmse is None) == (r.n_missing > 0) for r in small)
+    kept = spark.read.parquet(f"{scratch}/small/sets").groupBy("part").count().collect()
+    assert {r["part"]: r["count"] for r in kept} == {"train": small[0].n_train, "test": small[0].n_test}
+    assert len(trial_scores(sets.dev_enriched.limit(0), f"{scratch}/none").collect()) == 10
