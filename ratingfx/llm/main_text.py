@@ -6,15 +6,17 @@ elements lie side by side: the element whose children's densities have the
 largest sum is its core. The least density on the way from the core up to the
 body (or to the article element around it) is the threshold that the core's
 neighbours must reach to belong to the text as well. Elements that the markup
-itself declares as navigation, advertising, forms, comments and the like are
-left out beforehand. Classes and ids are free words, so they do not count against
-an element that holds most of the page's unlinked text."""
+itself declares as navigation, advertising, comments and the like are left out
+beforehand, and so are forms and elements with such a class or id. But classes
+and ids are free words, and some sites wrap a page in a form, so neither counts
+against an element that holds most of the page's unlinked text."""
 
 from __future__ import annotations
 
 import html
 import math
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -32,15 +34,16 @@ NOT_SHOWN = re.compile(r"display\s*:\s*none", re.I)
 
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 RAW = {tag: re.compile(rf"</{tag}\s*>", re.I) for tag in
-       "script style title textarea noscript template iframe svg math".split()}
+       "script style title textarea noscript template iframe svg annotation annotation-xml".split()}
 BLOCKS = set("""address article aside blockquote body caption center dd details dialog div dl dt fieldset
     figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol p pre section
     summary table tbody td tfoot th thead tr ul""".split())
 # An element of the first kind ends an open one of the second.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
         "th": {"td", "th"}, "option": {"option"}, "body": {"head"}}
-FURNITURE = set("""nav footer aside form button select option dialog menu head canvas object audio video
-    label fieldset""".split())
+FURNITURE = set("nav footer aside button select option dialog menu head canvas object audio video fieldset".split())
+# These belong to the text inside an article.
+FURNITURE_OUTSIDE = {"header", "label"}
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 FURNITURE_ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "dialog", "alert", "menu"}
 FURNITURE_NAMES = re.compile(
@@ -63,6 +66,7 @@ class Page:
         self.tags, self.parents, self.skipped = ["html"], [-1], [False]
         self.doubtful: list[int] = []
         self.texts: list[tuple[int, int, str]] = []
+        self.open_tags = Counter()
         open_, block, at = [0], 0, 0
         while True:
             found = TOKEN.search(source, at)
@@ -75,7 +79,7 @@ class Page:
             at, tag = found.end(), (found[2] or "").lower()
             if not tag:
                 continue
-            if tag in BLOCKS or tag in RAW:
+            if tag in BLOCKS or tag == "title":
                 block += 1
             if found[1]:
                 self._close(open_, tag)
@@ -98,20 +102,24 @@ class Page:
         self.parents.append(parent)
         self.skipped.append(self.skipped[parent] or self._is_furniture(open_, tag, attributes))
         open_.append(len(self.tags) - 1)
+        self.open_tags[tag] += 1
 
     def _close(self, open_: list[int], tag: str, within: set[str] = frozenset()) -> None:
         """Closes the innermost open ``tag`` and all inside it, if it is
         inside the innermost element of ``within``."""
+        if not self.open_tags[tag]:
+            return
         for depth in range(len(open_) - 1, 0, -1):
             if self.tags[open_[depth]] == tag:
+                self.open_tags.subtract(self.tags[i] for i in open_[depth:])
                 del open_[depth:]
                 return
             if self.tags[open_[depth]] in within:
                 return
 
     def _skip_doubtful(self) -> None:
-        """Leaves out the elements with names of furniture, but for those that
-        hold most of the unlinked text."""
+        """Leaves out forms and elements with names of furniture, but for those
+        that hold most of the unlinked text."""
         if not self.doubtful:
             return
         n = len(self.tags)
@@ -133,7 +141,10 @@ class Page:
     def _is_furniture(self, open_: list[int], tag: str, attributes: str) -> bool:
         if tag in FURNITURE:
             return True
-        if tag == "header":
+        if tag == "form":
+            # Some sites wrap the whole page in one.
+            self.doubtful.append(len(self.tags) - 1)
+        if tag in FURNITURE_OUTSIDE:
             return not any(self.tags[i] in ("article", "main") for i in open_)
         if not attributes or tag in ("html", "body", "article", "main") and "comment" not in attributes:
             return False
@@ -214,7 +225,8 @@ def _extracted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def extracted_pages(pages: DataFrame) -> DataFrame:
     """One row per page: page_id, url, text, n_chars (characters of the text).
-    ``pages`` has ``page_id``, ``url`` and ``html``; other columns are ignored."""
+    ``pages`` has ``page_id``, ``url`` and ``html``; other columns are ignored.
+    Null html gives an empty text; repeated rows are each extracted."""
     few_rows_together(pages)
     return pages.selectExpr("cast(page_id as long) as page_id", "url", "html").mapInArrow(
         _extracted, "page_id long, url string, text string, n_chars long")

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ratingfx.llm.language_model import document_likelihoods, language_model_scores
-from ratingfx.llm.main_text import main_text
+from ratingfx.llm.main_text import extracted_pages, main_text
 from ratingfx.llm.nearest import nearest_neighbours
 from ratingfx.llm.quality import document_quality, fit_quality, quality_scores
 from ratingfx.llm.quotations import reply_conversations, split_levels
@@ -131,3 +131,35 @@ def test_conversations_from_quotes(spark):
                    4: (1, 1, 1, "Yes, at noon."), 5: (1, 2, 4, "Fine."), 6: (6, 0, None, "Hello")}
     assert reply_conversations(messages.limit(0)).count() == 0
     assert split_levels("> > a\n>>b") == [(2, "a"), (2, "b")]
+
+
+def test_main_text_of_a_page_inside_a_form():
+    # Invented page: one form around all, as some frameworks write it, and a small one.
+    article = "<div><h1>Salt</h1>" + "<p>A long paragraph about salt and the sea, and about boats.</p>" * 5 + "</div>"
+    box = "<form><label>Search</label><input><p>Find more pages here</p></form>"
+    expected = main_text(f"<body>{article}</body>")
+    assert expected.startswith("Salt\n\nA long")
+    assert main_text(f"<body><form action='/'><nav>Home</nav>{article}</form></body>") == expected
+    assert main_text(f"<body>{box}{article}</body>") == expected
+
+
+def test_main_text_keeps_labels_and_formulas_of_an_article():
+    formula = "<math><mi>x</mi><mo>=</mo><mn>2</mn><annotation encoding='tex'>x=2</annotation></math>"
+    page = f"<body><label>Menu</label><article><p>Since {formula} holds, tick <label>this box</label>.</p></article></body>"
+    assert main_text(page) == "Since x=2 holds, tick this box."
+
+
+def test_unmatched_closing_tags_are_cheap():
+    import time
+
+    begin = time.process_time()
+    assert main_text("<i>" * 30_000 + "</b>" * 30_000 + "x") == "x"
+    assert time.process_time() - begin < 5
+
+
+def test_pages_with_odd_rows(spark):
+    rows = [(1, None, None, "x"), (2, "u", "", None), (3, "u", "<p>One</p>", ""), (3, "u", "<p>One</p>", "")]
+    pages = spark.createDataFrame(rows, "page_id int, url string, html string, text string")
+    assert sorted(tuple(r) for r in extracted_pages(pages).collect()) == [
+        (1, None, "", 0), (2, "u", "", 0), (3, "u", "One", 3), (3, "u", "One", 3)]
+    assert extracted_pages(pages.limit(0)).count() == 0
