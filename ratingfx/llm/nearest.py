@@ -130,7 +130,9 @@ def nearest_neighbours(table: DataFrame, id_: str = "vec_id", vector: str = "emb
 
     Ids are unique. Vectors that are null, zero, of unusual length, or hold
     null or non-finite components are neither queries nor candidates; ties go
-    to the smaller id. With no usable vectors the result is empty."""
+    to the smaller id. A query in a small, remote group looks into further lists
+    until they hold enough vectors, so it has ``wanted`` rows unless the table
+    has fewer others. With no usable vectors the result is empty."""
     spark, keep = table.sparkSession, wanted + 1
     rows = cut_lineage(usable_vectors(table, id_, vector))
     # The smallest ids of each distinct vector, first within parts of the rows.
@@ -154,15 +156,22 @@ def nearest_neighbours(table: DataFrame, id_: str = "vec_id", vector: str = "emb
     probes = needed_probes(sample, centres, wanted, held)
     rotation = np.linalg.qr(np.random.default_rng(SEED).standard_normal((sample.shape[1],) * 2))[0]
 
-    def assigned(n: int):
+    def placed(table: DataFrame, n: int, sizes: np.ndarray | None = None) -> DataFrame:
+        """The ``n`` nearest lists of each row; more where these hold fewer than
+        ``keep`` vectors by ``sizes``."""
         def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 if batch.num_rows:
-                    near = nearest_centres(_matrix(batch.column(1), batch.num_rows), centres, n)
+                    x = _matrix(batch.column(1), batch.num_rows)
+                    near = list(nearest_centres(x, centres, n).astype(np.int32))
+                    if sizes is not None:
+                        for k in [k for k, own in enumerate(near) if sizes[own].sum() < keep]:
+                            order = ((centres - x[k]) ** 2).sum(1).argsort().astype(np.int32)
+                            near[k] = order[:max(n, np.searchsorted(sizes[order].cumsum(), keep) + 1)]
                     yield pa.RecordBatch.from_arrays(
-                        [batch.column(0), pa.array(list(near.astype(np.int32)), pa.list_(pa.int32()))],
-                        ["id", "lists"])
-        return assign
+                        [batch.column(0), pa.array(near, pa.list_(pa.int32()))], ["id", "lists"])
+        near = table.select("id", "vector").mapInArrow(assign, "id long, lists array<int>")
+        return near.select("id", F.explode("lists").alias("list"))
 
     def chunked(members: DataFrame, content: list[str], name: str) -> DataFrame:
         """The members of each list in chunks of about ``CHUNK`` rows."""
@@ -170,14 +179,14 @@ def nearest_neighbours(table: DataFrame, id_: str = "vec_id", vector: str = "emb
         return (members.join(sizes, "list").withColumn("chunk", F.pmod(F.xxhash64("id"), F.col("chunks")))
                 .groupBy("list", "chunk").agg(F.collect_list(F.struct(*content)).alias(name)).drop("chunk"))
 
-    def in_lists(table: DataFrame, n: int) -> DataFrame:
-        near = table.select("id", "vector").mapInArrow(assigned(n), "id long, lists array<int>")
-        return near.select("id", F.explode("lists").alias("list")).join(table, "id")
-
     asking = rows.where(F.col("id") % every == 0).select(F.col("id").alias("query_id"), *SAME)
     queries = entries.join(asking.select(*SAME).distinct(), SAME, "left_semi")
-    units = chunked(in_lists(entries, 1), ["ids", "vector"], "members").join(
-        chunked(in_lists(queries, probes), ["id", "vector"], "queries"), "list")
+    own = cut_lineage(placed(entries, 1))
+    sizes = np.zeros(lists, np.int64)
+    for row in own.groupBy("list").count().collect():
+        sizes[row["list"]] = row["count"]
+    units = chunked(own.join(entries, "id"), ["ids", "vector"], "members").join(
+        chunked(placed(queries, probes, sizes).join(queries, "id"), ["id", "vector"], "queries"), "list")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

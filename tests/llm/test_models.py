@@ -163,3 +163,22 @@ def test_pages_with_odd_rows(spark):
     assert sorted(tuple(r) for r in extracted_pages(pages).collect()) == [
         (1, None, "", 0), (2, "u", "", 0), (3, "u", "One", 3), (3, "u", "One", 3)]
     assert extracted_pages(pages.limit(0)).count() == 0
+
+
+def test_neighbours_of_small_remote_groups_are_complete(spark):
+    rng = np.random.default_rng(9)
+    # Invented vectors: one large group, and thirty remote ones of three.
+    near = rng.normal(size=(2_000, 8))
+    far = np.repeat(rng.normal(size=(30, 8)) * 300, 3, axis=0) + rng.normal(size=(90, 8)) * 0.01
+    vectors = np.concatenate([near, far])
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    got = {}
+    for r in nearest_neighbours(table, every=7).collect():
+        got.setdefault(r.query_id, {})[r.rank] = (r.vec_id, r.score)
+    assert set(got) == set(range(0, len(vectors), 7))
+    for query, found in got.items():
+        assert sorted(found) == list(range(1, 11))
+        if query >= 2_000:
+            exact = np.sqrt(((vectors - vectors[query]) ** 2).sum(1))
+            first = sorted((i for i in range(len(vectors)) if i != query), key=lambda i: (exact[i], i))[:2]
+            assert [found[k][0] for k in (1, 2)] == first
