@@ -10,7 +10,8 @@ partitioning or row order.
 
 Plan, in four passes over the input and without sorting a stratum in one task:
 
-1. One aggregate gives the quantile breaks and the row count.
+1. The quantile breaks are found exactly, for continuous ratings too (see
+   ``exact_quantiles``).
 2. Rows are counted per (stratum, hash bucket), the bucket being the top
    bits of the hash, sized so that a bucket holds about 65 thousand rows.
    Running counts on this bounded table locate, per stratum, the bucket in
@@ -36,6 +37,7 @@ from pyspark.sql import functions as F
 
 from ratingfx.functions.columns import split_hash
 from ratingfx.operators.joins import fits_broadcast, keyed_join
+from ratingfx.operators.quantiles import exact_quantiles
 from ratingfx.session import cut_lineage, spread
 
 QUANTILES = [0.0, 0.25, 0.5, 0.75, 1.0]
@@ -58,17 +60,6 @@ class Quota:
     needed: int
 
 
-def rating_breaks(df: DataFrame, rating: str = "rating") -> tuple[list[float], int]:
-    """Exact quantile breaks of ``rating`` and the number of non-null values.
-
-    ``percentile`` keeps one counter per distinct value, which is tiny for
-    star ratings; pass breaks explicitly (for example from
-    ``approx_quantile_breaks``) for continuous labels."""
-    row = df.agg(F.percentile(F.col(rating), QUANTILES).alias("q"),
-                 F.count(rating).alias("n")).first()
-    return (list(row["q"]) if row["q"] is not None else []), int(row["n"])
-
-
 def stratum_column(breaks: list[float], rating: str = "rating") -> Column:
     """Number of interior breaks strictly below the rating (0 to 3)."""
     distinct = sorted(set(float(b) for b in breaks))
@@ -103,7 +94,7 @@ def stratified_holdout(df: DataFrame, p: float = 0.1, seed: int = 1, rating: str
         raise ValueError("p must lie in [0, 1]")
     clean = _dealt_out(df.filter(F.col(rating).isNotNull() & ~F.isnan(F.col(rating))))
     if breaks is None:
-        breaks, n = rating_breaks(clean, rating)
+        breaks, n = exact_quantiles(clean, rating, QUANTILES)
     else:
         n = clean.count()
     if n == 0:

@@ -267,6 +267,10 @@ SELECT file_name, line_no,
   regexp_full_match(f1, '[+-]?[0-9]+') AND TRY_CAST(f1 AS BIGINT) IS NOT NULL AS valid
 FROM r"""
 
+NATURAL_LEFT_JOIN_SQL = """
+SELECT user_id, item_id, rating, ts, title, genres, birth_year, occupation
+FROM ratings LEFT JOIN movies USING (item_id) LEFT JOIN users USING (user_id)"""
+
 ATTACH_CATALOGUE_SQL = f"""
 SELECT r.user_id, r.item_id, {_r('r.rating')} AS rating, r.ts, m.title, m.genres
 FROM ratings r LEFT JOIN movies m ON r.item_id = m.item_id"""
@@ -504,6 +508,7 @@ UNION ALL SELECT 'user', CAST(user_id AS BIGINT), CAST(n AS BIGINT), {_r('b')} F
 QUERIES: dict[str, str] = {
     "ingest_rating_files": INGEST_RATING_FILES_SQL,
     "ingest_catalogue_files": INGEST_CATALOGUE_FILES_SQL,
+    "natural_left_join": NATURAL_LEFT_JOIN_SQL,
     "attach_catalogue": ATTACH_CATALOGUE_SQL,
     "release_year": RELEASE_YEAR_SQL,
     "rating_year": RATING_YEAR_SQL,

@@ -12,6 +12,7 @@ from ratingfx.plans.reference_sql import QUERIES
 JOBS = {
     "ingest_rating_files": catalogue.ingested_rating_files,
     "ingest_catalogue_files": catalogue.ingested_catalogue_files,
+    "natural_left_join": catalogue.known_ratings,
     "attach_catalogue": catalogue.attached_ratings,
     "release_year": catalogue.release_years,
     "rating_year": catalogue.rating_years,
@@ -94,7 +95,7 @@ def _sort_key(row):
 @pytest.fixture(scope="module")
 def duck(data_root):
     con = duckdb.connect()
-    for t in ["ratings", "movies", "rating_lines", "movie_lines"]:
+    for t in ["ratings", "movies", "users", "rating_lines", "movie_lines"]:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM "
                     f"read_parquet('{data_root}/sf0.001/{t}.parquet')")
     return con
