@@ -8,7 +8,8 @@ from collections import defaultdict
 import pytest
 
 from ratingfx.operators.model import AdditiveEffects, AdditiveEffectsModel
-from ratingfx.plans.evaluation import backtest, cross_validated, error_bins, first_users, scores_for_new_users
+from ratingfx.plans.evaluation import (backtest, cross_validated, error_bins, errors_by_group, first_users,
+                                       gains_of_effects, scores_for_new_users)
 from ratingfx.plans.recommend import best_unrated, model_of_lines
 
 # A little more than a year, so that multiples fall into successive years.
@@ -121,3 +122,49 @@ def test_model_of_lines_can_be_run_again(spark, scratch):
     first = model_of_lines(ratings, films, f"{scratch}/lines").collect()
     assert first[0][:2] == (91, 90) and first[0].n_dev + first[0].n_validation == 90 and first[0].rmse > 0
     assert model_of_lines(ratings, films, f"{scratch}/lines").collect() == first
+
+
+@pytest.fixture(scope="module")
+def enriched(spark):
+    """Invented fitting and test rows; the test has an item and a user of its own."""
+    draw = random.Random(11)
+    make = lambda items, users: (draw.randrange(users), int(draw.random() ** 3 * items), draw.randrange(3),
+                                 draw.choice([1979, 1980, 1999, None]), draw.randrange(-1, 3), draw.randrange(1, 11) / 2)
+    fit, test = [make(30, 12) for _ in range(400)], [make(32, 13) for _ in range(150)]
+    schema = "user_id long, item_id long, genre_id int, release_year int, age int, rating double"
+    return fit, test, spark.createDataFrame(fit, schema), spark.createDataFrame(test, schema)
+
+
+def test_errors_by_group(enriched):
+    fit, test, fit_table, test_table = enriched
+    mu, tables = effects(fit, [1, 0, 2])
+    groups = defaultdict(list)
+    for r in test:
+        if all(r[k] in t for k, t in zip([1, 0, 2], tables)):
+            error = mu + sum(t[r[k]] for k, t in zip([1, 0, 2], tables)) - r[-1]
+            for name, k in (("item", 1), ("user", 0)):
+                groups[name, 10 ** (len(str(sum(f[k] == r[k] for f in fit))) - 1)].append(error)
+            groups["decade", r[3] and r[3] // 10 * 10].append(error)
+            groups["stars", int(r[-1])].append(error)
+    total = sum(e * e for (name, _), errors in groups.items() if name == "item" for e in errors)
+    got = {(r.dimension, r.grp): tuple(r)[2:] for r in errors_by_group(fit_table, test_table).collect()}
+    assert got == {key: pytest.approx((len(e), sum(e) / len(e), math.sqrt(sum(x * x for x in e) / len(e)),
+                                       sum(x * x for x in e) / total)) for key, e in groups.items()}
+    assert errors_by_group(fit_table, test_table.limit(0)).count() == 0
+
+
+def test_gains_of_effects(enriched):
+    fit, test, fit_table, test_table = enriched
+    keys = [1, 0, 2, 3, 4]
+    mu, tables = effects(fit, keys)
+    error = lambda r, k: (mu + sum(t.get(r[j], 0.0) for j, t in zip(keys[:k], tables)) - r[-1]) ** 2
+    got = gains_of_effects(fit_table, test_table).collect()
+    assert [r.effect for r in got] == ["item", "user", "genre", "year", "age"]
+    for k, row in enumerate(got):
+        gains = [error(r, k) - error(r, k + 1) for r in test]
+        mean, users = sum(gains) / len(test), defaultdict(float)
+        for r, gain in zip(test, gains):
+            users[r[0]] += gain - mean
+        deviation = math.sqrt(sum(d * d for d in users.values())) / len(test)
+        assert tuple(row)[1:] == pytest.approx((len(test), mean, deviation, mean / deviation))
+    assert [tuple(r)[1:] for r in gains_of_effects(fit_table, test_table.limit(0)).collect()] == [(0, None, None, None)] * 5
