@@ -483,6 +483,10 @@ SELECT m.genres, CAST(count(r.rating) AS BIGINT) AS cnt, {_r('avg(r.rating)')} A
 FROM ratings r LEFT JOIN movies m ON r.item_id = m.item_id
 WHERE r.rating IS NOT NULL GROUP BY m.genres"""
 
+STREAMING_CURRENT_RATINGS_SQL = """
+SELECT user_id, item_id, rating, ts FROM ratings WHERE rating IS NOT NULL AND NOT isnan(rating)
+QUALIFY row_number() OVER (PARTITION BY user_id, item_id ORDER BY ts DESC NULLS LAST, rating DESC) = 1"""
+
 STREAMING_ITEM_PROFILE_SQL = f"""
 SELECT item_id, CAST(count(rating) AS BIGINT) AS cnt, {_r('avg(rating)')} AS avg,
   {_r('min(rating)')} AS min, {_r('max(rating)')} AS max
@@ -571,6 +575,7 @@ QUERIES: dict[str, str] = {
     "lambda_sweep_validation": LAMBDA_SWEEP_VALIDATION_SQL,
     "final_model_best_lambda": FINAL_MODEL_BEST_LAMBDA_SQL,
     "streaming_ingest_rating_lines": INGEST_RATING_FILES_SQL,
+    "streaming_current_ratings": STREAMING_CURRENT_RATINGS_SQL,
     "streaming_item_profile": STREAMING_ITEM_PROFILE_SQL,
     "streaming_user_profile": STREAMING_USER_PROFILE_SQL,
     "streaming_effect_refresh": STREAMING_EFFECT_REFRESH_SQL,

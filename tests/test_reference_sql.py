@@ -75,6 +75,7 @@ JOBS = {
     "lambda_sweep_validation": tuning.lambda_sweep_validation,
     "final_model_best_lambda": tuning.final_model_best_lambda,
     "streaming_ingest_rating_lines": streams.streamed_rating_lines,
+    "streaming_current_ratings": streams.streamed_current_ratings,
     "streaming_item_profile": streams.streamed_item_profile,
     "streaming_user_profile": streams.streamed_user_profile,
     "streaming_effect_refresh": streams.streamed_effects,
