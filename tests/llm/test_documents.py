@@ -7,9 +7,7 @@ import random
 import zlib
 
 import pytest
-from pyspark.sql import functions as F
 
-from ratingfx.llm import near_duplicates
 from ratingfx.llm.components import connected_components
 from ratingfx.llm.decontamination import benchmark_overlap
 from ratingfx.llm.near_duplicates import near_duplicate_groups
@@ -45,20 +43,33 @@ def test_near_duplicates(documents):
     assert near_duplicate_groups(documents([])).count() == 0
 
 
-def test_pairs_inside_a_family_on_one_template_share_a_short_list(spark, documents):
+def test_pairs_inside_a_family_on_one_template(documents):
     template, texts = made_up(330, 30), []
     for k in range(300):
         common = made_up(26, 20_000 + k)  # similarity 0.80; 0.70 to all others
         texts += [f"{template} {common} {made_up(44, seed)}" for seed in (30_000 + k, 40_000 + k)]
-    docs = documents(texts).select("doc_id", "text")
-    signatures = docs.mapInArrow(near_duplicates._signatures, "doc_id long, n_shingles long, digest_a long, "
-                                 "digest_b long, posted array<long>, sketch array<short>")
-    members = near_duplicates._shared_postings(signatures)
-    groups = spark.createDataFrame([], "doc_id long, component long, links double")
-    further = near_duplicates._further_postings(docs, members, groups)
-    lists = members.union(further.select(*members.columns)).where("n = 2").groupBy("coordinate", "value").agg(
-        F.min("doc_id").alias("a"), F.max("doc_id").alias("b"))
-    assert {(r.a, r.b) for r in lists.collect()} >= {(i, i + 1) for i in range(0, 600, 2)}
+    got = {r.doc_id: r.component_id for r in near_duplicate_groups(documents(texts)).collect()}
+    assert got == {i: i - i % 2 for i in range(600)}
+
+
+def test_near_duplicates_equal_a_comparison_of_all_pairs(documents):
+    rng, texts = random.Random(11), []
+    for family in range(12):
+        base = made_up(rng.choice([4, 12, 60, 150]), 500 + family).split()
+        for _ in range(rng.choice([1, 3, 40])):
+            copy = list(base)
+            for _ in range(rng.randrange(1 + len(base) // 25)):
+                copy[rng.randrange(len(copy))] = rng.choice(["red", "green", "blue"])
+            texts.append(" ".join(copy))
+    sets = [{tuple(w[i:i + 5]) for i in range(max(1, len(w) - 4))} for w in map(str.split, texts)]
+    group = list(range(len(texts)))
+    for i in range(len(texts)):
+        for j in range(i):
+            if 100 * len(sets[i] & sets[j]) >= 75 * len(sets[i] | sets[j]) and group[i] != group[j]:
+                low, high = sorted((group[i], group[j]))
+                group = [low if g == high else g for g in group]
+    got = {r.doc_id: r.component_id for r in near_duplicate_groups(documents(texts)).collect()}
+    assert got == dict(enumerate(group))
 
 
 def test_benchmark_overlap(spark, documents):
