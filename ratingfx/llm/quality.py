@@ -3,9 +3,9 @@
 A Bradley-Terry model gives every document a strength, a linear function of
 its features, such that in a pair of a good and a bad document the good one
 wins with a probability that grows with the difference of strengths. It is
-fitted by logistic loss on the differences of features over many pairs. The
-strength that separates good from bad is then the quantile that leaves the
-labelled share of good documents above it.
+fitted by logistic loss on the differences of features over pairs in which
+every labelled document takes part. The strength that separates good from bad
+is then the quantile that leaves the labelled share of good documents above it.
 
 Features describe the form of the whole text: the shares of letters, digits,
 spaces and each punctuation mark, and how long, repetitive, capitalised and
@@ -13,22 +13,29 @@ decorated its words and lines are."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratingfx.llm.documents import few_rows_together
-from ratingfx.llm.logistic import fit_logistic, id_remainder, labelled_sample, sigmoid
+from ratingfx.llm.documents import few_rows_together, sent
+from ratingfx.llm.logistic import id_remainder, sigmoid
 from ratingfx.llm.words import in_blocks, words_of
+from ratingfx.operators.numbering import ordered_positions
+from ratingfx.operators.quantiles import exact_quantiles
+from ratingfx.session import cut_lineage, self_cleaning
 
-# Labelled documents and pairs of them that the model is fitted on, at most.
-TRAIN_DOCUMENTS = 30_000
-TRAIN_PAIRS = 200_000
-SEED = 7
+# Partners from the rarer class that each document of the other class meets, at
+# least. With few documents there are more, to come to about so many pairs.
+PARTNERS = 2
+PAIRS = 200_000
 
 # Kinds of bytes: every ASCII punctuation mark for itself, then lower-case,
 # capital, digit, space, line break, other control, and non-ASCII.
@@ -98,43 +105,83 @@ class QualityModel:
         return sigmoid(self.slope * (strength - self.threshold))
 
 
-def fit_pairwise(x: np.ndarray, good: np.ndarray, pairs: int = TRAIN_PAIRS) -> QualityModel:
-    """Fits the model on pairs of a good and a bad row drawn at random. With
-    examples of one class only, every document gets that class's score."""
-    center, scale = (x.mean(0), x.std(0) + 1e-3) if len(x) else (np.zeros(x.shape[1]), np.ones(x.shape[1]))
-    if not len(x) or good.all() or not good.any():
-        return QualityModel(center, scale, np.zeros(x.shape[1]), 0.0 if not len(x) else (-1.0 if good.all() else 1.0), 1.0)
-    z = (x - center) / scale
-    rng = np.random.default_rng(SEED)
-    winners = z[rng.choice(np.flatnonzero(good), pairs)]
-    gaps = winners - z[rng.choice(np.flatnonzero(~good), pairs)]
+def _pairs(rows: DataFrame, n_good: int, n_bad: int) -> DataFrame:
+    """(x, y, side): features of pairs of a good and a bad row, in which every
+    row takes part. The good one is x where ``side`` is 1, and y where it is 0."""
+    few, many = sorted((n_good, n_bad))
+    partners = min(few, max(PARTNERS, math.ceil(PAIRS / many)))
+    order = [F.xxhash64("doc_id"), F.col("doc_id")]
+    good, bad = (ordered_positions(rows.where(F.col("good") == F.lit(kind)).select("doc_id", "x"), order, "place")
+                 for kind in (True, False))
+    larger, smaller = (good, bad) if n_good >= n_bad else (bad, good)
+    turns = larger.select("x", (F.col("place") * partners).alias("_first"),
+                          F.explode(F.sequence(F.lit(0), F.lit(partners - 1))).alias("_turn"))
+    meeting = F.col("_first") + F.col("_turn")
+    met = turns.select("x", (meeting % few + 1).alias("place"), F.pmod(F.xxhash64(meeting), F.lit(2)).alias("_swap"))
+    x, y, swap = F.col("x"), F.col("y"), F.col("_swap") == 1
+    first_is_good = F.lit(n_good >= n_bad)
     # Each pair is seen from one side or the other, so both outcomes occur.
-    side = rng.integers(0, 2, pairs) * 2.0 - 1
-    weights, _ = fit_logistic(gaps * side[:, None], (side > 0).astype(float), ridge=pairs / 1000)
-    strength = z @ weights
-    threshold = float(np.quantile(strength, 1 - good.mean()))
-    slope, _ = fit_logistic((strength - threshold)[:, None], good.astype(float))
-    return QualityModel(center, scale, weights, threshold, max(float(slope[0]), 1e-3))
+    return met.join(smaller.select("place", F.col("x").alias("y")), "place").select(
+        F.when(swap, y).otherwise(x).alias("x"), F.when(swap, x).otherwise(y).alias("y"),
+        (swap != first_is_good).cast("double").alias("side"))
+
+
+def _matrix(column: pa.Array) -> np.ndarray:
+    return column.flatten().to_numpy().reshape(len(column), -1).astype(float)
+
+
+def _fit_pairwise(rows: DataFrame) -> QualityModel:
+    """Fits the model on all ``rows`` (doc_id, x, good). With examples of one
+    class only, every document gets that class's score."""
+    vector = array_to_vector("x")
+    n, n_good = rows.agg(F.count("*"), F.count_if("good")).first()
+    width = text_features([""]).shape[1]
+    if n_good in (0, n):
+        return QualityModel(np.zeros(width), np.ones(width), np.zeros(width), 0.0 if not n else (-1.0 if n_good else 1.0), 1.0)
+    stats = rows.agg(Summarizer.mean(vector).alias("mean"), Summarizer.std(vector).alias("std")).first()
+    center, scale = stats["mean"].toArray(), stats["std"].toArray() + 1e-3
+
+    def gaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            gap = (_matrix(batch.column(0)) - _matrix(batch.column(1))) / scale
+            yield pa.RecordBatch.from_arrays([_lists(gap), batch.column(2)], ["gap", "side"])
+
+    pairs = cut_lineage(_pairs(rows, n_good, n - n_good).mapInArrow(gaps, "gap array<float>, side double"))
+    weights = LogisticRegression(labelCol="side", regParam=1e-3, fitIntercept=False, standardization=False).fit(
+        pairs.select(array_to_vector("gap").alias("features"), "side")).coefficients.toArray()
+
+    def strengths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            strength = (_matrix(batch.column(0)) - center) / scale @ weights
+            yield pa.RecordBatch.from_arrays([pa.array(strength), batch.column(1)], ["strength", "good"])
+
+    strong = cut_lineage(rows.select("x", F.col("good").cast("double")).mapInArrow(strengths, "strength double, good double"))
+    threshold = exact_quantiles(strong, "strength", [1 - n_good / n])[0][0]
+    slope = LogisticRegression(labelCol="good", regParam=1 / n, standardization=False).fit(strong.select(
+        array_to_vector(F.array(F.col("strength") - threshold)).alias("features"), "good")).coefficients[0]
+    return QualityModel(center, scale, weights, threshold, max(float(slope), 1e-3))
+
+
+def _lists(x: np.ndarray) -> pa.Array:
+    ends = pa.array(np.arange(len(x) + 1, dtype=np.int32) * x.shape[1])
+    return pa.ListArray.from_arrays(ends, pa.array(x.astype(np.float32).ravel()))
 
 
 def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in in_blocks(batches):
-        x = text_features(batch.column(0).to_pylist()).astype(np.float32)
         yield pa.RecordBatch.from_arrays(
-            [pa.ListArray.from_arrays(pa.array(np.arange(len(x) + 1, dtype=np.int32) * x.shape[1]),
-                                      pa.array(x.ravel())), batch.column(1)], ["x", "good"])
+            [batch.column(0), _lists(text_features(batch.column(1).to_pylist())), batch.column(2)], ["doc_id", "x", "good"])
 
 
-def fit_quality(docs: DataFrame, labels: DataFrame, rows: int = TRAIN_DOCUMENTS) -> QualityModel:
-    """Fits the model on at most about ``rows`` of the documents (``doc_id``,
-    ``text``) that ``labels`` (``doc_id``, ``quality``) marks."""
+@self_cleaning
+def fit_quality(docs: DataFrame, labels: DataFrame) -> QualityModel:
+    """Fits the model on all documents (``doc_id``, ``text``) that ``labels``
+    (``doc_id``, ``quality``) marks."""
     few_rows_together(docs)
-    sample = labelled_sample(docs, labels, "quality", rows)
-    table = sample.select("text", (F.col("label") > 0).alias("good")).mapInArrow(
-        _features, "x array<float>, good boolean").toArrow()
-    width = text_features([""]).shape[1]
-    x = table["x"].combine_chunks().flatten().to_numpy().reshape(-1, width).astype(float)
-    return fit_pairwise(x, table["good"].to_numpy().astype(bool))
+    known = labels.where(F.col("quality").isNotNull()).select("doc_id", (F.col("quality") > 0).alias("good"))
+    marked = docs.select("doc_id", "text").join(sent(known), "doc_id")
+    return _fit_pairwise(cut_lineage(marked.select(F.col("doc_id").cast("long").alias("doc_id"), "text", "good").mapInArrow(
+        _features, "doc_id long, x array<float>, good boolean")))
 
 
 def quality_scores(docs: DataFrame, model: QualityModel) -> DataFrame:

@@ -30,6 +30,16 @@ def test_quality_on_held_out_labels(spark, small):
     assert (rows.predicted == rows.quality).mean() > 0.95
 
 
+def test_quality_learns_from_every_label(spark):
+    # Made up: one bad document among very many good ones.
+    docs = spark.range(60_000).selectExpr(
+        "id doc_id", "if(id = 13, '#### !!!! ####', concat('A plain sentence, number ', id, '.')) text")
+    labels = docs.selectExpr("doc_id", "if(doc_id = 13, 0, 1) quality")
+    few = docs.where("doc_id in (5, 13)")
+    scores = {r.doc_id: r.score for r in quality_scores(few, fit_quality(docs, labels)).collect()}
+    assert scores[13] < 0.5 < scores[5]
+
+
 def test_toxicity_on_held_out_labels(spark, small):
     rows = held_out(document_toxicity(spark, small), spark, small, "toxic")
     assert (rows.predicted == rows.toxic).mean() > 0.9
