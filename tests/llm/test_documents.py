@@ -52,6 +52,29 @@ def test_pairs_inside_a_family_on_one_template(documents):
     assert got == {i: i - i % 2 for i in range(600)}
 
 
+def groups_of_all_pairs(texts):
+    """The smallest index that each text reaches, by comparing every pair."""
+    sets = [{tuple(w[i:i + 5]) for i in range(max(1, len(w) - 4))} for w in map(str.split, texts)]
+    group = list(range(len(texts)))
+    for i in range(len(texts)):
+        for j in range(i):
+            if 100 * len(sets[i] & sets[j]) >= 75 * len(sets[i] | sets[j]) and group[i] != group[j]:
+                low, high = sorted((group[i], group[j]))
+                group = [low if g == high else g for g in group]
+    return group
+
+
+def test_texts_that_share_nothing_of_their_own(documents):
+    # Every text leaves out 8 of 40 sections, so each shingle is in most texts.
+    sections, rng = [made_up(12, 50_000 + k) for k in range(40)], random.Random(5)
+    left_out = [rng.sample(range(40), 8) for _ in range(300)]
+    texts = [" ".join(s for k, s in enumerate(sections) if k not in out) for out in left_out]
+    group = groups_of_all_pairs(texts)
+    assert 50 < len(set(group)) < 250
+    got = {r.doc_id: r.component_id for r in near_duplicate_groups(documents(texts)).collect()}
+    assert got == dict(enumerate(group))
+
+
 def test_near_duplicates_equal_a_comparison_of_all_pairs(documents):
     rng, texts = random.Random(11), []
     for family in range(12):
@@ -61,13 +84,7 @@ def test_near_duplicates_equal_a_comparison_of_all_pairs(documents):
             for _ in range(rng.randrange(1 + len(base) // 25)):
                 copy[rng.randrange(len(copy))] = rng.choice(["red", "green", "blue"])
             texts.append(" ".join(copy))
-    sets = [{tuple(w[i:i + 5]) for i in range(max(1, len(w) - 4))} for w in map(str.split, texts)]
-    group = list(range(len(texts)))
-    for i in range(len(texts)):
-        for j in range(i):
-            if 100 * len(sets[i] & sets[j]) >= 75 * len(sets[i] | sets[j]) and group[i] != group[j]:
-                low, high = sorted((group[i], group[j]))
-                group = [low if g == high else g for g in group]
+    group = groups_of_all_pairs(texts)
     got = {r.doc_id: r.component_id for r in near_duplicate_groups(documents(texts)).collect()}
     assert got == dict(enumerate(group))
 
