@@ -117,6 +117,15 @@ def test_repeated_passages(documents):
     assert repeated_passages(documents([])).count() == 0
 
 
+def test_passage_whose_parts_stand_in_earlier_documents(documents):
+    words = made_up(50, 60).split()
+    texts = [" ".join(words[:49]) + " " + made_up(60, 64), made_up(60, 65) + " " + " ".join(words[1:]),
+             made_up(20, 61) + " " + " ".join(words),
+             " ".join(words) + " " + made_up(20, 62), made_up(5, 63) + " " + " ".join(words)]
+    got = {(r.doc_id, r.source_id, r.start_word, r.end_word) for r in repeated_passages(documents(texts)).collect()}
+    assert got == {(3, 2, 0, 50), (4, 2, 5, 55)}
+
+
 def test_passage_whose_source_repeats_a_phrase_of_it(documents):
     words = made_up(84, 20).split()
     passage, changed = " ".join(words), " ".join([*words[:20], "other", *words[21:]])
