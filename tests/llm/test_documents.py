@@ -8,6 +8,7 @@ import zlib
 
 import pytest
 
+from corpus_pipeline import remove_near_duplicates
 from ratingfx.llm.components import connected_components
 from ratingfx.llm.decontamination import benchmark_overlap
 from ratingfx.llm.near_duplicates import near_duplicate_groups
@@ -64,17 +65,27 @@ def groups_of_all_pairs(texts):
     return group
 
 
-def test_texts_that_share_nothing_of_their_own(documents):
-    # Every text leaves out 8 of 40 sections, so each shingle is in most texts.
+def texts_without_words_of_their_own():
+    """Every text leaves out 8 of 40 sections, so each shingle is in most texts."""
     sections, rng = [made_up(12, 50_000 + k) for k in range(40)], random.Random(5)
     left_out = [rng.sample(range(40), 8) for _ in range(300)]
-    texts = [" ".join(s for k, s in enumerate(sections) if k not in out) for out in left_out]
+    return [" ".join(s for k, s in enumerate(sections) if k not in out) for out in left_out]
+
+
+def test_texts_that_share_nothing_of_their_own(documents):
+    texts = texts_without_words_of_their_own()
     group = groups_of_all_pairs(texts)
     assert 50 < len(set(group)) < 250
     got = {r.doc_id: r.component_id for r in near_duplicate_groups(documents(texts)).collect()}
     assert got == dict(enumerate(group))
 
 
+def test_corpus_keeps_one_text_of_each_group(spark, documents):
+    texts = texts_without_words_of_their_own()
+    left = remove_near_duplicates(spark, documents(texts), "").select("doc_id").collect()
+    assert sorted(r.doc_id for r in left) == sorted(set(groups_of_all_pairs(texts)))
+
+
 def test_near_duplicates_equal_a_comparison_of_all_pairs(documents):
     rng, texts = random.Random(11), []
     for family in range(12):
