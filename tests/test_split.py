@@ -6,6 +6,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from ratingfx.functions.columns import split_hash
 from ratingfx.operators import split as split_module
 from ratingfx.operators.numbering import dense_ids
 from ratingfx.operators.split import sample_exactly, stratified_holdout
@@ -136,3 +137,26 @@ def test_trial_on_all_rows_equals_the_usual_scores(spark, scratch, data_root):
     kept = spark.read.parquet(f"{scratch}/small/sets").groupBy("part").count().collect()
     assert {r["part"]: r["count"] for r in kept} == {"train": small[0].n_train, "test": small[0].n_test}
     assert len(trial_scores(sets.dev_enriched.limit(0), f"{scratch}/none").collect()) == 10
+
+
+def test_the_last_pass_hashes_a_row_once(spark, monkeypatch):
+    plans, write = [], split_module.cut_lineage
+
+    def written(df):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return write(df)
+
+    monkeypatch.setattr(split_module, "cut_lineage", written)
+    monkeypatch.setattr(split_module, "BUCKET_ROWS", 16)
+    rows = [(u, i, float(1 + (u * i) % 5), u + i) for u in range(20) for i in range(20)]
+    flags = stratified_holdout(spark.createDataFrame(rows, SCHEMA), 0.1, 1)
+    assert flags.count() == len(rows)
+    assert plans[-1].count("md5(") == 1
+
+
+def test_ratings_between_thousandths_are_hashed_as_rounded(spark):
+    rows = [(1, 2, r, 3) for r in (3.5, 3.0005, 2.9994999, -1.0005, 0.0)]
+    whole = [3500, 3001, 2999, -1001, 0]
+    found = spark.createDataFrame(rows, SCHEMA).select("rating", split_hash(1).alias("h")).collect()
+    expected = {r[2]: hashlib.md5(f"1:1:2:3:{w}".encode()).hexdigest() for r, w in zip(rows, whole)}
+    assert {r["rating"]: r["h"] for r in found} == expected
