@@ -256,3 +256,15 @@ def test_rows_in_buckets_are_not_shuffled_to_meet_a_large_effect_table(spark):
     assert "SortMergeJoin" in plan and "Bucketed: true" in plan
     # Only the effects are dealt out anew.
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_many_penalties_send_two_numbers_a_value_for_the_first_effect(sets):
+    train, test = sets
+    lams = [0.0, 1.0, 2.5, 5.0]
+    fitter = EffectFitter(train.select("rating", "item_id", "user_id"), 3.0, len(lams), lambda d: lams)
+    table = fitter.path([("item", "item_id"), ("user", "user_id")])[0]
+    sent, effects = table.lookup("_t")
+    assert len(sent.columns) == 3
+    found = {r[0]: r[1:] for r in sent.select("item_id", *effects).collect()}
+    assert found == {r[0]: r[1:] for r in table.df.drop("n").collect()}
+    assert found[3] == tuple(4.5 / (3 + lam) for lam in lams)
