@@ -110,12 +110,14 @@ class GatedModel:
     def _window(self, words, owner, left, state, end, scores, learn):
         steps, lanes = owner.shape
         starts = words[:-1] == end
+        any_starts = starts.any(1)
         given = self.inputs[words[:-1]]
         before = np.empty((steps, lanes, HIDDEN), np.float32)
         after, gates, news, adds = (np.empty_like(before), np.empty((steps, lanes, 2 * HIDDEN), np.float32),
                                     np.empty_like(before), np.empty_like(before))
         for t in range(steps):
-            state = np.where(starts[t][:, None], np.float32(0), state)
+            if any_starts[t]:
+                state = np.where(starts[t][:, None], np.float32(0), state)
             before[t] = state
             add = state @ self.hidden
             gate = _sigmoid(given[t, :, :2 * HIDDEN] + add[:, :2 * HIDDEN])
@@ -150,18 +152,22 @@ class GatedModel:
         outer = np.zeros((steps * lanes, HIDDEN), np.float32)
         outer[at] = slope
         outer = outer.reshape(steps, lanes, HIDDEN)
+        # Only what depends on the slopes of later steps is worked out step by step.
         to_gates, to_state = np.empty_like(given), np.empty_like(given)
+        z, r = np.ascontiguousarray(gates[:, :, :HIDDEN]), np.ascontiguousarray(gates[:, :, HIDDEN:])
+        other_z, other_r, change, bend = 1 - z, 1 - r, before - news, 1 - news * news
         carried = np.zeros((lanes, HIDDEN), np.float32)
         for t in range(steps - 1, -1, -1):
             d = outer[t] + carried
-            z, r, new, old = gates[t, :, :HIDDEN], gates[t, :, HIDDEN:], news[t], before[t]
-            d_new = d * (1 - z) * (1 - new * new)
-            to_gates[t, :, :HIDDEN] = d * (old - new) * z * (1 - z)
-            to_gates[t, :, HIDDEN:2 * HIDDEN] = d_new * adds[t] * r * (1 - r)
+            d_new = d * other_z[t] * bend[t]
+            to_state[t, :, :HIDDEN] = d * change[t] * z[t] * other_z[t]
+            to_state[t, :, HIDDEN:2 * HIDDEN] = d_new * adds[t] * r[t] * other_r[t]
+            to_state[t, :, 2 * HIDDEN:] = d_new * r[t]
             to_gates[t, :, 2 * HIDDEN:] = d_new
-            to_state[t] = to_gates[t]
-            to_state[t, :, 2 * HIDDEN:] *= r
-            carried = np.where(starts[t][:, None], np.float32(0), d * z + to_state[t] @ self.hidden.T)
+            carried = d * z[t] + to_state[t] @ self.hidden.T
+            if any_starts[t]:
+                carried[starts[t]] = 0
+        to_gates[:, :, :2 * HIDDEN] = to_state[:, :, :2 * HIDDEN]
         slopes[1] = before.reshape(-1, HIDDEN).T @ to_state.reshape(-1, 3 * HIDDEN)
         used = words[:-1].ravel()
         order = np.argsort(used, kind="stable")
